@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ordermart.session import new_run_id, storage_path
 
@@ -76,14 +77,33 @@ def table_location(spark: SparkSession, database: str, table: str) -> str | None
     return None
 
 
-def point_table(spark: SparkSession, database: str, table: str, path: str) -> None:
-    """Make ``database.table`` read the files at ``path`` (create or move)."""
+def _nullable(schema: T.StructType) -> T.StructType:
+    return T.StructType([T.StructField(f.name, f.dataType, True) for f in schema.fields])
+
+
+def point_table(
+    spark: SparkSession,
+    database: str,
+    table: str,
+    path: str,
+    schema: T.StructType | None = None,
+    partition_by: list[str] | None = None,
+) -> None:
+    """Make ``database.table`` read the files at ``path`` (create or move).
+
+    A declared ``schema`` lets the table exist even when the version holds
+    no rows; ``partition_by`` names partition columns of a partitioned layout.
+    """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     name = f"`{database}`.`{table}`"
     if table_exists(spark, database, table):
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
     else:
-        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+        columns = f"({_nullable(schema).toDDL()})" if schema is not None else ""
+        parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+        spark.sql(f"CREATE TABLE {name} {columns} USING parquet{parts} LOCATION '{path}'")
+    if partition_by:
+        spark.sql(f"MSCK REPAIR TABLE {name}")
     spark.catalog.refreshTable(f"{database}.{table}")
 
 
@@ -102,5 +122,5 @@ def materialize_table(
     """Store ``df`` as ``database.table``, replacing all its rows; return the table."""
     spark = df.sparkSession
     path = write_version(df, database, table, clustered_by=clustered_by)
-    point_table(spark, database, table, path)
+    point_table(spark, database, table, path, schema=df.schema)
     return spark.table(f"{database}.{table}")
