@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermart.session import ensure_checkpoint_dir
+
 
 def latest_version(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per ``keys``: the row greatest on ``order`` then the remaining columns.
@@ -69,20 +71,66 @@ def status_intervals(
     Rows are ordered by ``changed_at`` and, on equal times, by status with
     NULL first; a row opens an interval when its status differs from the
     previous row's (NULL equal to NULL).  Identical deliveries count once.
+    Rows with a NULL key are ignored.
+
+    A key may hold a large share of all rows, so rows are not grouped by key.
+    They are range-partitioned on ``(key, changed_at, status)`` instead, which
+    cuts a hot key into ordered slices held by different tasks.  The slice
+    boundaries are repaired from one summary row per (slice, key): the last
+    status of the previous slice decides whether a slice's first row opens an
+    interval, and the first change of a later slice closes the last interval
+    of a slice.
     """
-    deliveries = df.select(key, status, changed_at).distinct()
-    in_key = Window.partitionBy(key).orderBy(F.col(changed_at), F.col(status).asc_nulls_first())
-    previous = F.lag(status).over(in_key)
-    first = F.row_number().over(in_key) == 1
-    changes = deliveries.select(
-        key,
+    order = [F.col(key), F.col(changed_at), F.col(status).asc_nulls_first()]
+    sliced = (
+        df.select(key, status, changed_at)
+        .where(F.col(key).isNotNull())
+        .repartitionByRange(*order)
+        .dropDuplicates([key, status, changed_at])
+        .withColumn("__pid", F.spark_partition_id())
+    )
+    # Materialise the slices once so every use below sees the same split.
+    ensure_checkpoint_dir(df.sparkSession)
+    sliced = sliced.checkpoint(eager=True)
+    slice_keys = ["__pid", key]
+
+    # Struct order puts NULL first, so the maximum is the slice's last row.
+    ends = sliced.groupBy(*slice_keys).agg(
+        F.max(F.struct(F.col(changed_at), F.col(status))).getField(status).alias("__last")
+    )
+    by_slice = Window.partitionBy(key).orderBy("__pid")
+    boundaries = ends.select(
+        *slice_keys,
+        F.lag("__last").over(by_slice).alias("__before"),
+        F.lag("__pid").over(by_slice).isNotNull().alias("__has_before"),
+    )
+
+    in_slice = Window.partitionBy(*slice_keys).orderBy(
+        F.col(changed_at), F.col(status).asc_nulls_first()
+    )
+    local = sliced.select(
+        *slice_keys,
         status,
         changed_at,
-        (first | ~previous.eqNullSafe(F.col(status))).alias("__opens"),
-    ).where("__opens")
-    after = Window.partitionBy(key).orderBy(F.col(changed_at), F.col(status).asc_nulls_first())
-    valid_to = F.lead(changed_at).over(after)
-    return changes.select(
+        F.lag(status).over(in_slice).alias("__prev"),
+        (F.row_number().over(in_slice) == 1).alias("__first"),
+    )
+    previous = F.when(F.col("__first") & F.col("__has_before"), F.col("__before")).otherwise(
+        F.col("__prev")
+    )
+    opens = (F.col("__first") & ~F.col("__has_before")) | ~previous.eqNullSafe(F.col(status))
+    changes = (
+        local.join(boundaries, slice_keys)
+        .where(opens)
+        .select(*slice_keys, status, changed_at, F.lead(changed_at).over(in_slice).alias("__next"))
+    )
+
+    firsts = changes.groupBy(*slice_keys).agg(F.min(changed_at).alias("__first_change"))
+    later = firsts.select(
+        *slice_keys, F.lead("__first_change").over(by_slice).alias("__later_change")
+    )
+    valid_to = F.coalesce(F.col("__next"), F.col("__later_change"))
+    return changes.join(later, slice_keys).select(
         F.col(key),
         F.col(status),
         F.col(changed_at).alias("valid_from"),

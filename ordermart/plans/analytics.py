@@ -6,9 +6,9 @@ session and the source folder.  Plans are shaped for large inputs:
 * measures are aggregated to the smallest grain a report needs before any
   join (lines per order, facts per customer, lines per part), so joins move
   one row per key instead of one row per line;
-* the two code tables (25 nations, 5 regions) are broadcast: they are fixed
-  by definition and never grow; every other join is left to adaptive
-  execution, which splits skewed keys;
+* no join carries a broadcast hint: the planner broadcasts a side only while
+  its measured size is below the broadcast threshold (the code tables stay
+  far below it), and adaptive execution splits skewed keys of the others;
 * windows run over already-aggregated rows whose count is bounded by the
   calendar or by distinct counts, or use a group limit / distributed rank
   (``ordermart.operators.ranking``) so no large group lands in one task.
@@ -57,19 +57,23 @@ def customer_nations(accounts: DataFrame) -> DataFrame:
 
 
 def nation_names(nations: DataFrame) -> DataFrame:
-    """The fixed nation code table, broadcast to every task."""
-    return F.broadcast(
-        nations.select(
-            F.col("n_nationkey").alias("nation_key"),
-            F.col("n_name").alias("nation_name"),
-            F.col("n_regionkey").alias("region_key"),
-        )
+    """The nation code table.
+
+    No broadcast hint: the planner broadcasts it only while its measured size
+    stays below the broadcast threshold and falls back to a sort-merge join
+    otherwise, so a code table that grows cannot overflow executor memory.
+    """
+    return nations.select(
+        F.col("n_nationkey").alias("nation_key"),
+        F.col("n_name").alias("nation_name"),
+        F.col("n_regionkey").alias("region_key"),
     )
 
 
 def region_names(regions: DataFrame) -> DataFrame:
-    return F.broadcast(
-        regions.select(F.col("r_regionkey").alias("region_key"), F.col("r_name").alias("region_name"))
+    """The region code table; joined like ``nation_names``."""
+    return regions.select(
+        F.col("r_regionkey").alias("region_key"), F.col("r_name").alias("region_name")
     )
 
 

@@ -122,3 +122,42 @@ def test_conflicting_account_keys_against_python(spark, odd):
         for r in C.run_conflicting_account_keys(spark, odd).collect()
     }
     assert got == expected
+
+
+def _intervals_by_hand(rows):
+    """Status intervals written out directly: sort each key, keep changes."""
+    per_key = defaultdict(set)
+    for key, status, at in rows:
+        if key is not None:
+            per_key[key].add((status, at))
+    out = set()
+    for key, deliveries in per_key.items():
+        ordered = sorted(deliveries, key=lambda d: (d[1], d[0] is not None, d[0] or ""))
+        opened = []
+        for i, (status, at) in enumerate(ordered):
+            if i == 0 or ordered[i - 1][0] != status:
+                opened.append((status, at))
+        for i, (status, at) in enumerate(opened):
+            until = opened[i + 1][1] if i + 1 < len(opened) else None
+            out.add((key, status, at, until, until is None))
+    return out
+
+
+def test_status_intervals_split_a_hot_key(spark):
+    from ordermart.operators import curation as ops
+
+    base = dt.datetime(2024, 1, 1)
+    statuses = ["O", "F", None, "P"]
+    rows = []
+    # One key holds most deliveries, with repeats, equal times and NULL statuses.
+    for i in range(3000):
+        rows.append((1, statuses[(i // 7) % 4], base + dt.timedelta(hours=i // 3)))
+    rows += rows[:50]
+    for key in range(2, 200):
+        for j in range(key % 4 + 1):
+            rows.append((key, statuses[(key + j // 2) % 4], base + dt.timedelta(days=j)))
+    rows.append((None, "O", base))
+    df = spark.createDataFrame(rows, "k bigint, s string, t timestamp_ntz").repartition(8)
+    got = ops.status_intervals(df, "k", "s", "t")
+    assert {tuple(r) for r in got.collect()} == _intervals_by_hand(rows)
+    assert got.count() == len(_intervals_by_hand(rows))
