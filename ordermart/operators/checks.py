@@ -95,9 +95,40 @@ def accepted_values_failures(column: str, values: Sequence) -> Column:
     return F.count_distinct(F.when(c.isNotNull() & ~c.isin(list(values)), c))
 
 
+def key_counts(df: DataFrame, column: str) -> DataFrame:
+    """Rows per non-NULL value of ``column``: ``(__key, __rows)``.
+
+    A map-side combined aggregate.  Uniqueness and relationship checks that
+    read the same column share one such frame, so Spark shuffles the column
+    once and the anti-join reuses that hash partitioning.
+    """
+    return (
+        df.where(F.col(column).isNotNull())
+        .groupBy(F.col(column).alias("__key"))
+        .agg(F.count(F.lit(1)).alias("__rows"))
+    )
+
+
+def repeated_keys(counts: DataFrame) -> DataFrame:
+    """One-row frame: keys of ``key_counts`` held by two or more rows."""
+    return counts.where(F.col("__rows") > 1).agg(F.count(F.lit(1)).alias("failures"))
+
+
+def orphan_rows(child_counts: DataFrame, parent_counts: DataFrame) -> DataFrame:
+    """One-row frame: child rows whose key is absent from the parent's keys."""
+    # Filtering on the (always positive) row count keeps the count in the
+    # parent's aggregate, so it stays identical to the one the uniqueness
+    # check reads and Spark runs the shuffle once for both.
+    parents = parent_counts.where(F.col("__rows") > 0).select(F.col("__key").alias("__parent_key"))
+    orphans = child_counts.join(
+        parents, child_counts["__key"] == parents["__parent_key"], "left_anti"
+    )
+    return orphans.agg(F.coalesce(F.sum("__rows"), F.lit(0)).cast("bigint").alias("failures"))
+
+
 def unique_failures(df: DataFrame, column: str) -> DataFrame:
     """One-row frame: distinct non-NULL values occurring in two or more rows."""
-    return check_unique(df, column).agg(F.count(F.lit(1)).alias("failures"))
+    return repeated_keys(key_counts(df, column))
 
 
 def relationship_failures(
@@ -105,16 +136,7 @@ def relationship_failures(
 ) -> DataFrame:
     """One-row frame: child rows whose non-NULL value matches no parent.
 
-    Child rows are first counted per key (a map-side combined aggregate), so
-    the anti-join moves one row per distinct key rather than every child row.
+    Both sides are counted per key first, so the anti-join moves one row per
+    distinct key rather than every row.
     """
-    per_key = (
-        child.where(F.col(column).isNotNull())
-        .groupBy(F.col(column).alias("__key"))
-        .agg(F.count(F.lit(1)).alias("__rows"))
-    )
-    parents = parent.select(F.col(field).alias("__parent_key")).where(
-        F.col("__parent_key").isNotNull()
-    )
-    orphans = per_key.join(parents, per_key["__key"] == parents["__parent_key"], "left_anti")
-    return orphans.agg(F.coalesce(F.sum("__rows"), F.lit(0)).cast("bigint").alias("failures"))
+    return orphan_rows(key_counts(child, column), key_counts(parent, field))

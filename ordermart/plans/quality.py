@@ -5,8 +5,10 @@ per check: ``(table_name, column_name, check_name, failures, status)``.
 
 For each table, all not-null, accepted-values and accepted-range checks are
 folded into a single aggregate, so the table is scanned once for them.
-Uniqueness is a grouped count per column, and relationships count child rows
-per key before the anti-join, so neither moves whole rows through a shuffle.
+Uniqueness and relationships read per-key row counts (a combined aggregate),
+computed once per column and shared: a key column that is both checked for
+uniqueness and referenced by a child table is shuffled once, and the
+anti-join reuses that partitioning.
 """
 
 from __future__ import annotations
@@ -121,6 +123,15 @@ def _row_check_failures(check: Check):
 def evaluate(suite: list[Check], tables: dict[str, DataFrame]) -> DataFrame:
     """Evaluate ``suite`` over ``tables``; one row per check in declared order."""
     parts: list[DataFrame] = []
+    shared: dict[tuple[str, str], DataFrame] = {}
+
+    def counts(table: str, column: str) -> DataFrame:
+        # One per-key count per column, shared by its uniqueness and
+        # relationship checks so the column is shuffled once.
+        if (table, column) not in shared:
+            shared[(table, column)] = checks.key_counts(tables[table], column)
+        return shared[(table, column)]
+
     by_table: dict[str, list[tuple[int, Check]]] = {}
     for position, check in enumerate(suite):
         by_table.setdefault(check.table, []).append((position, check))
@@ -138,11 +149,11 @@ def evaluate(suite: list[Check], tables: dict[str, DataFrame]) -> DataFrame:
             )
         for position, check in declared:
             if check.kind == "unique":
-                counted = checks.unique_failures(df, check.column)
+                counted = checks.repeated_keys(counts(table, check.column))
             elif check.kind == "relationships":
                 parent_table, parent_field = check.parent
-                counted = checks.relationship_failures(
-                    df, check.column, tables[parent_table], parent_field
+                counted = checks.orphan_rows(
+                    counts(table, check.column), counts(parent_table, parent_field)
                 )
             else:
                 continue
