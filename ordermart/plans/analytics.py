@@ -281,6 +281,48 @@ def part_type_revenue(items: DataFrame, parts: DataFrame) -> DataFrame:
     )
 
 
+def part_provider_concentration(lines: DataFrame) -> DataFrame:
+    """How much of each part's ordered quantity comes from its largest provider.
+
+    Per part: the number of known providers, lines and summed quantity, the
+    provider with the largest summed quantity (ties go to the smaller
+    provider key) and its share of the part's quantity.  A part bought from a
+    single provider is flagged, since losing that provider stops its supply.
+    Lines with an unknown provider count towards the part's totals but never
+    as its largest provider.
+
+    Both steps are combined aggregates (per part and provider, then per
+    part), so a part holding a large share of all lines is reduced inside
+    each map task before any shuffle.
+    """
+    per_pair = (
+        lines.where(F.col("part_key").isNotNull())
+        .groupBy("part_key", "supplier_key")
+        .agg(_rows().alias("lines"), F.sum("quantity").alias("quantity"))
+    )
+    candidate = F.when(
+        F.col("supplier_key").isNotNull() & F.col("quantity").isNotNull(),
+        F.struct((-F.col("quantity")).alias("neg_quantity"), F.col("supplier_key")),
+    )
+    per_part = per_pair.groupBy("part_key").agg(
+        F.count("supplier_key").alias("providers"),
+        F.sum("lines").cast("bigint").alias("lines"),
+        F.sum("quantity").cast(DEC_22_2).alias("total_quantity"),
+        F.min(candidate).alias("__top"),
+    )
+    top_quantity = (-F.col("__top.neg_quantity")).cast(DEC_22_2)
+    return per_part.select(
+        "part_key",
+        F.col("providers").cast("bigint").alias("providers"),
+        "lines",
+        "total_quantity",
+        F.col("__top.supplier_key").alias("top_provider_key"),
+        top_quantity.alias("top_provider_quantity"),
+        E.ratio(top_quantity, "total_quantity").alias("top_provider_share"),
+        (F.col("providers") == 1).alias("single_source"),
+    )
+
+
 def ship_mode_performance(items: DataFrame) -> DataFrame:
     """Delay and lateness per tidied shipping mode."""
     return items.groupBy(E.canonical_code("ship_mode").alias("ship_mode")).agg(
@@ -641,6 +683,10 @@ def run_approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> Da
     return approx_order_value_quantiles(_layers(spark, source_dir)[1].fct_orders)
 
 
+def run_part_provider_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
+    return part_provider_concentration(_layers(spark, source_dir)[1].stg_lineitems)
+
+
 def run_heavy_hitter_providers(spark: SparkSession, source_dir: str) -> DataFrame:
     return heavy_hitter_providers(_layers(spark, source_dir)[1].int_order_items)
 
@@ -711,6 +757,25 @@ SELECT t.part_type, count(*) AS lines, CAST(sum(i.quantity) AS DECIMAL(22, 2)) A
 FROM int_order_items i LEFT JOIN types t ON i.part_key = t.p_partkey GROUP BY t.part_type
 """
 
+PART_PROVIDER_CONCENTRATION_SQL = """
+WITH pairs AS (
+  SELECT l_partkey AS part_key, l_suppkey AS supplier_key, count(*) AS lines, sum(l_quantity) AS quantity
+  FROM order_lines WHERE l_partkey IS NOT NULL GROUP BY l_partkey, l_suppkey),
+top AS (
+  SELECT part_key, supplier_key, quantity FROM (
+    SELECT *, row_number() OVER (PARTITION BY part_key ORDER BY quantity DESC, supplier_key) AS rn
+    FROM pairs WHERE supplier_key IS NOT NULL AND quantity IS NOT NULL) WHERE rn = 1),
+parts AS (
+  SELECT part_key, count(supplier_key) AS providers, sum(lines) AS lines,
+         CAST(sum(quantity) AS DECIMAL(22, 2)) AS total_quantity
+  FROM pairs GROUP BY part_key)
+SELECT p.part_key, p.providers, p.lines, p.total_quantity, t.supplier_key AS top_provider_key,
+       CAST(t.quantity AS DECIMAL(22, 2)) AS top_provider_quantity,
+       CAST(t.quantity AS DOUBLE) / nullif(CAST(p.total_quantity AS DOUBLE), 0) AS top_provider_share,
+       p.providers = 1 AS single_source
+FROM parts p LEFT JOIN top t ON t.part_key = p.part_key
+"""
+
 SHIP_MODE_PERFORMANCE_SQL = WITH_ITEMS + """
 SELECT upper(trim(ship_mode, ' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12))) AS ship_mode,
        count(*) AS lines, avg(days_to_ship_vs_commit) AS avg_delay_days,

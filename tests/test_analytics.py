@@ -18,6 +18,11 @@ CASES = [
         A.PROVIDER_SHIPPING_PERFORMANCE_SQL,
     ),
     ("part_type_revenue", A.run_part_type_revenue, A.PART_TYPE_REVENUE_SQL),
+    (
+        "part_provider_concentration",
+        A.run_part_provider_concentration,
+        A.PART_PROVIDER_CONCENTRATION_SQL,
+    ),
     ("ship_mode_performance", A.run_ship_mode_performance, A.SHIP_MODE_PERFORMANCE_SQL),
     ("monthly_return_rate", A.run_monthly_return_rate, A.MONTHLY_RETURN_RATE_SQL),
     ("top_customers_by_segment", A.run_top_customers_by_segment, A.TOP_CUSTOMERS_BY_SEGMENT_SQL),
@@ -134,3 +139,26 @@ def test_competition_rank_matches_window_on_skewed_groups(spark):
         F.count(F.lit(1)).over(Window.partitionBy("g")).alias("group_rows"),
     )
     assert_same_rows(ranked.collect(), expected.collect(), "rank")
+
+
+def test_part_provider_concentration_on_made_up_lines(spark):
+    from decimal import Decimal as D
+
+    rows = [
+        # part 1: provider 20 leads; an unknown provider adds to the total only
+        (1, 10, D("5.00")), (1, 20, D("3.00")), (1, 20, D("4.00")), (1, None, D("50.00")),
+        # part 2: a tie goes to the smaller provider key
+        (2, 30, D("2.00")), (2, 31, D("2.00")),
+        # part 3: one provider; part 4: quantities unknown; NULL part ignored
+        (3, 40, D("1.00")), (3, 40, D("1.00")), (4, 50, None), (None, 60, D("9.00")),
+    ]
+    lines = spark.createDataFrame(rows, "part_key bigint, supplier_key bigint, quantity decimal(12,2)")
+    got = {r.part_key: r for r in A.part_provider_concentration(lines).collect()}
+    assert set(got) == {1, 2, 3, 4}
+    assert (got[1].providers, got[1].lines, got[1].total_quantity) == (2, 4, D("62.00"))
+    assert (got[1].top_provider_key, got[1].top_provider_quantity) == (20, D("7.00"))
+    assert got[1].top_provider_share == pytest.approx(7 / 62)
+    assert (got[2].top_provider_key, got[2].top_provider_share) == (30, 0.5)
+    assert got[3].single_source and got[3].top_provider_share == 1.0
+    assert got[4].top_provider_key is None and got[4].total_quantity is None
+    assert got[4].single_source
