@@ -1,9 +1,9 @@
 """Profiling operators: per-column statistics and coded-text variants.
 
-Each table is profiled with one aggregate over all its columns, so it is
-scanned once; the one-row result is unpivoted with ``stack``.  Exact
-distinct counts use Spark's distinct aggregation, which shuffles each
-column's distinct values rather than whole rows.
+Each table's counts, minima and maxima come from one aggregate over all its
+columns; the one-row result is unpivoted with ``stack``.  Exact distinct
+counts are one single-column aggregate per column, which shuffles only each
+map task's distinct values of that column.
 """
 
 from __future__ import annotations
@@ -31,33 +31,49 @@ def profile_table(df: DataFrame, table_name: str) -> DataFrame:
 
     Minimum and maximum follow the column type's own order and are written
     with Spark's default cast to text.
+
+    Counts, minimum and maximum of all columns come from one aggregate (one
+    scan).  Each exact distinct count is its own single-column aggregate:
+    Parquet reads only that column, map tasks reduce it to their distinct
+    values, and only those are shuffled.  Putting all distinct counts in the
+    one aggregate would instead replicate every row once per column.
     """
     aggs = [F.count(F.lit(1)).alias("__rows")]
     for i, name in enumerate(df.columns):
         c = F.col(f"`{name}`")
         aggs += [
             F.count_if(c.isNull()).alias(f"n{i}"),
-            F.count_distinct(c).alias(f"d{i}"),
             F.min(c).cast("string").alias(f"lo{i}"),
             F.max(c).cast("string").alias(f"hi{i}"),
         ]
     one_row = df.agg(*aggs)
-    cells = ", ".join(
-        f"'{name}', n{i}, d{i}, lo{i}, hi{i}" for i, name in enumerate(df.columns)
-    )
+    cells = ", ".join(f"{i}, n{i}, lo{i}, hi{i}" for i in range(len(df.columns)))
     stacked = one_row.selectExpr(
         "__rows",
-        f"stack({len(df.columns)}, {cells}) AS (column_name, null_count, distinct_count,"
-        " min_value, max_value)",
+        f"stack({len(df.columns)}, {cells}) AS (position, null_count, min_value, max_value)",
+    )
+    distinct = None
+    for i, name in enumerate(df.columns):
+        part = df.agg(F.count_distinct(F.col(f"`{name}`")).alias("distinct_count")).select(
+            F.lit(i).alias("position"), "distinct_count"
+        )
+        distinct = part if distinct is None else distinct.unionByName(part)
+    names = ", ".join(f"{i}, '{name}'" for i, name in enumerate(df.columns))
+    column_names = df.sparkSession.range(1).selectExpr(
+        f"stack({len(df.columns)}, {names}) AS (position, column_name)"
     )
-    return stacked.select(
-        F.lit(table_name).alias("table_name"),
-        "column_name",
-        F.col("__rows").alias("row_count"),
-        F.col("null_count").cast("bigint"),
-        F.col("distinct_count").cast("bigint"),
-        "min_value",
-        "max_value",
+    return (
+        stacked.join(distinct, "position")
+        .join(column_names, "position")
+        .select(
+            F.lit(table_name).alias("table_name"),
+            "column_name",
+            F.col("__rows").alias("row_count"),
+            F.col("null_count").cast("bigint"),
+            F.col("distinct_count").cast("bigint"),
+            "min_value",
+            "max_value",
+        )
     )
 
 
