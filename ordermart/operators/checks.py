@@ -89,10 +89,17 @@ def accepted_range_failures(column: str, min_value=None, max_value=None) -> Colu
     return F.count_if(out_of_range(column, min_value, max_value))
 
 
-def accepted_values_failures(column: str, values: Sequence) -> Column:
-    """Distinct non-NULL values outside the list."""
-    c = F.col(column)
-    return F.count_distinct(F.when(c.isNotNull() & ~c.isin(list(values)), c))
+def accepted_values_failures(df: DataFrame, column: str, values: Sequence) -> DataFrame:
+    """One-row frame: distinct non-NULL values outside the list.
+
+    Its own aggregate rather than a column of the table's row-check
+    aggregate: the filter runs in the scan and only each map task's distinct
+    failing values are shuffled, where a distinct count among other
+    aggregates would replicate every row.
+    """
+    return check_accepted_values(df, column, values).agg(
+        F.count(F.lit(1)).alias("failures")
+    )
 
 
 def key_counts(df: DataFrame, column: str) -> DataFrame:

@@ -3,8 +3,9 @@
 A suite is a list of ``Check`` declarations.  Evaluating it returns one row
 per check: ``(table_name, column_name, check_name, failures, status)``.
 
-For each table, all not-null, accepted-values and accepted-range checks are
-folded into a single aggregate, so the table is scanned once for them.
+For each table, all not-null and accepted-range checks are folded into a
+single aggregate, so the table is scanned once for them.  Accepted-values
+checks count distinct failing values in their own filtered aggregate.
 Uniqueness and relationships read per-key row counts (a combined aggregate),
 computed once per column and shared: a key column that is both checked for
 uniqueness and referenced by a child table is shuffled once, and the
@@ -109,14 +110,12 @@ MART_CHECKS = [
     accepted_range("dim_customers", "lifetime_order_count", 0),
 ]
 
-ROW_CHECK_KINDS = {"not_null", "accepted_values", "accepted_range"}
+ROW_CHECK_KINDS = {"not_null", "accepted_range"}
 
 
 def _row_check_failures(check: Check):
     if check.kind == "not_null":
         return checks.not_null_failures(check.column)
-    if check.kind == "accepted_values":
-        return checks.accepted_values_failures(check.column, check.values)
     return checks.accepted_range_failures(check.column, check.min_value, check.max_value)
 
 
@@ -150,6 +149,8 @@ def evaluate(suite: list[Check], tables: dict[str, DataFrame]) -> DataFrame:
         for position, check in declared:
             if check.kind == "unique":
                 counted = checks.repeated_keys(counts(table, check.column))
+            elif check.kind == "accepted_values":
+                counted = checks.accepted_values_failures(df, check.column, check.values)
             elif check.kind == "relationships":
                 parent_table, parent_field = check.parent
                 counted = checks.orphan_rows(
