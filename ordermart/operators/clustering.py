@@ -3,8 +3,10 @@
 Centres are ``k`` small vectors held on the driver (k x features numbers);
 each pass assigns every row to its nearest centre with a column expression
 (no join, no Python UDF) and recomputes the centres as a grouped mean, an
-aggregate Spark combines map-side.  Iteration stops when a pass changes no
-assignment, so every row is nearest to the mean of its own cluster.
+aggregate Spark combines map-side.  The same aggregate counts the rows whose
+centre changed with the previous update, so each pass is one job; iteration
+stops when an update moves no row, so every row is nearest to the mean of
+its own cluster.
 
 Initial centres are chosen by farthest-point traversal from the row with the
 largest first feature, which gives ``k`` distinct centres whenever the data
@@ -86,12 +88,18 @@ def kmeans(
     ensure_checkpoint_dir(points.sparkSession)
     points = points.checkpoint(eager=True)
     centres = farthest_point_centres(points, features, k)
+    previous = None
     for _ in range(max_passes):
-        stats = (
-            points.groupBy(assign(features, centres).alias("__c"))
-            .agg(*[F.avg(f).alias(f) for f in features])
-            .collect()
-        )
+        current = assign(features, centres)
+        aggs = [F.avg(f).alias(f) for f in features]
+        if previous is not None:
+            # Rows whose centre changed with the last update, counted in the
+            # same pass that computes the new means.
+            aggs.append(F.count_if(assign(features, previous) != current).alias("__moved"))
+        stats = points.groupBy(current.alias("__c")).agg(*aggs).collect()
+        if previous is not None and sum(r["__moved"] for r in stats) == 0:
+            # The last update moved no row, so the means are the centres.
+            break
         means = {r["__c"]: _vector(r, features) for r in stats}
         updated = [means.get(i, centre) for i, centre in enumerate(centres)]
         for i in range(len(centres)):
@@ -99,8 +107,5 @@ def kmeans(
                 seed = _reseed(points, features, updated)
                 if seed is not None:
                     updated[i] = seed
-        changed = points.where(assign(features, centres) != assign(features, updated)).limit(1).count()
-        centres = updated
-        if changed == 0:
-            break
+        previous, centres = centres, updated
     return points.withColumn("cluster", assign(features, centres).cast("int")), centres
