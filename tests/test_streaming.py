@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ordermart.plans import curation
@@ -16,9 +17,9 @@ from tests.conftest import assert_same_rows
 
 def _arrival_files(df, folder: str, files: int, first: int, last: int):
     """Write rows ``first..last`` of ``files`` arrival-ordered slices into ``folder``."""
-    ranked = df.withColumn("__slice", F.ntile(files).over(
-        __import__("pyspark.sql", fromlist=["Window"]).Window.orderBy("loaded_at", *df.columns[:4])
-    ))
+    ranked = df.withColumn(
+        "__slice", F.ntile(files).over(Window.orderBy("loaded_at", *df.columns[:4]))
+    )
     for i in range(first, last + 1):
         part = ranked.where(F.col("__slice") == i).drop("__slice")
         part.coalesce(1).write.parquet(os.path.join(folder, f"slice-{i:03d}"))
@@ -89,3 +90,47 @@ def test_quarantine_stream_matches_batch(spark, scratch, sources):
     got = jobs.stream_quarantine_order_lines(spark, landing, sources.order_headers, max_files=1)
     expected = curation.tag_order_lines(sources.order_lines, sources.order_headers)
     assert_same_rows(got.collect(), expected.collect(), "quarantine")
+
+
+def test_upsert_rewrites_only_touched_buckets(spark):
+    from ordermart.streaming.common import KEY_BUCKET, upsert_by_key
+
+    table = "upsert_buckets_test"
+    first = spark.createDataFrame([(k, f"v{k}", 1) for k in range(200)] + [(None, "null key", 1)],
+                                  "k bigint, value string, version int")
+    upsert_by_key(first, "streams", table, ["k"], buckets=8)
+
+    def locations():
+        rows = spark.sql(f"SHOW PARTITIONS streams.{table}").collect()
+        out = {}
+        for (spec,) in rows:
+            described = spark.sql(
+                f"DESCRIBE FORMATTED streams.{table} PARTITION ({spec.replace('=', ' = ')})"
+            ).collect()
+            out[spec] = next(r.data_type for r in described if r.col_name == "Location")
+        return out
+
+    before = locations()
+    assert len(before) == 8
+    update = spark.createDataFrame([(5, "new", 2), (500, "added", 1), (None, "null again", 2)],
+                                   "k bigint, value string, version int")
+    touched = {r[0] for r in update.select(
+        F.pmod(F.xxhash64("k"), F.lit(8)).cast("int")).collect()}
+    upsert_by_key(update, "streams", table, ["k"], buckets=8)
+    after = locations()
+    for spec, location in before.items():
+        bucket = int(spec.split("=")[1])
+        assert (location != after[spec]) == (bucket in touched)
+
+    def rows():
+        spark.catalog.refreshTable(f"streams.{table}")
+        return sorted(
+            (tuple(r) for r in spark.table(f"streams.{table}").drop(KEY_BUCKET).collect()),
+            key=str,
+        )
+
+    expected = {k: (k, f"v{k}", 1) for k in range(200)}
+    expected.update({5: (5, "new", 2), 500: (500, "added", 1), None: (None, "null again", 2)})
+    assert rows() == sorted(expected.values(), key=str)
+    upsert_by_key(update, "streams", table, ["k"], buckets=8)
+    assert rows() == sorted(expected.values(), key=str)
