@@ -14,13 +14,19 @@ operator of the storage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordermart.session import new_run_id, storage_path
 
 MARTS_DATABASE = "marts"
+KEY_BUCKET = "key_bucket"
+UPSERT_BUCKETS = 64
 
 
 def register_view(df: DataFrame, name: str) -> DataFrame:
@@ -124,3 +130,100 @@ def materialize_table(
     path = write_version(df, database, table, clustered_by=clustered_by)
     point_table(spark, database, table, path, schema=df.schema)
     return spark.table(f"{database}.{table}")
+
+
+def key_bucket(keys: list[str], buckets: int) -> Column:
+    """Hash bucket of a key: which partition of a keyed table holds it."""
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
+def upsert_by_key(
+    updates: DataFrame,
+    database: str,
+    table: str,
+    keys: list[str],
+    merge: Callable[[DataFrame], DataFrame] | None = None,
+    buckets: int = UPSERT_BUCKETS,
+    replace_keys: DataFrame | None = None,
+    sort_by: list[str] | None = None,
+    bucket_by: list[str] | None = None,
+) -> None:
+    """Replace the rows of ``updates``' keys in a keyed table.
+
+    With ``merge``, the stored rows of the touched keys and the updates are
+    combined by ``merge`` (for example: keep the latest version); otherwise
+    the updates replace them outright.  ``replace_keys`` (columns ``keys``)
+    widens the set of keys whose stored rows are dropped beyond those in
+    ``updates``; ``sort_by`` orders rows inside each bucket's files so
+    Parquet statistics can skip row groups; ``bucket_by`` (a leading part of
+    ``keys``) buckets by fewer columns, so related keys share a bucket.
+
+    The table is partitioned by a hash bucket of the key, so a batch reads
+    and rewrites only the buckets its keys fall in: it writes those buckets
+    as a new version folder, then points each bucket's partition at it.
+    Every key lives in one bucket, so a reader sees each key either before
+    or after the batch, and replaying a batch rewrites the same rows.  The
+    bucket count is fixed when the table is created.
+    """
+    spark = updates.sparkSession
+    columns = updates.columns
+    name = f"`{database}`.`{table}`"
+    bucket_by = list(bucket_by or keys)
+    exists = table_exists(spark, database, table)
+    touched_buckets: list[int] = []
+    touched = updates.select(*keys)
+    if replace_keys is not None:
+        touched = touched.unionByName(replace_keys.select(*keys))
+    touched = touched.distinct()
+    if exists:
+        # At most ``buckets`` distinct values reach the driver.
+        touched_buckets = sorted(
+            r[0] for r in touched.select(key_bucket(bucket_by, buckets)).distinct().collect()
+        )
+        stored = (
+            spark.table(f"{database}.{table}")
+            .where(F.col(KEY_BUCKET).isin(touched_buckets))
+            .select(*columns)
+        )
+        cond = [stored[k].eqNullSafe(touched[k]) for k in keys]
+        kept = stored.join(touched, cond, "left_anti")
+        if merge is not None:
+            fresh = merge(stored.join(touched, cond, "left_semi").unionByName(updates))
+        else:
+            fresh = updates
+        result = kept.unionByName(fresh.select(*columns))
+    else:
+        result = merge(updates).select(*columns) if merge is not None else updates
+    result = result.withColumn(KEY_BUCKET, key_bucket(bucket_by, buckets))
+    if sort_by:
+        result = result.sortWithinPartitions(KEY_BUCKET, *sort_by)
+    path = storage_path(spark, database, table, f"v={new_run_id()}")
+    result.write.partitionBy(KEY_BUCKET).mode("errorifexists").parquet(path)
+    if not exists:
+        point_table(spark, database, table, path, schema=result.schema, partition_by=[KEY_BUCKET])
+        return
+    written = _written_buckets(spark, path)
+    existing = {r[0] for r in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+    for bucket in touched_buckets:
+        spec = f"PARTITION ({KEY_BUCKET} = {bucket})"
+        location = f"{path}/{KEY_BUCKET}={bucket}"
+        present = f"{KEY_BUCKET}={bucket}" in existing
+        if bucket not in written:
+            # Every row of the bucket was removed; the old files stay in place.
+            if present:
+                spark.sql(f"ALTER TABLE {name} DROP {spec}")
+        elif present:
+            spark.sql(f"ALTER TABLE {name} {spec} SET LOCATION '{location}'")
+        else:
+            spark.sql(f"ALTER TABLE {name} ADD {spec} LOCATION '{location}'")
+    spark.catalog.refreshTable(f"{database}.{table}")
+
+
+def _written_buckets(spark: SparkSession, path: str) -> set[int]:
+    """Buckets that hold files in a freshly written version folder."""
+    try:
+        files = spark.read.parquet(path).inputFiles()
+    except AnalysisException:
+        return set()
+    found = (re.search(rf"/{KEY_BUCKET}=(\d+)/", f) for f in files)
+    return {int(m.group(1)) for m in found if m}

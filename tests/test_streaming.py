@@ -93,7 +93,7 @@ def test_quarantine_stream_matches_batch(spark, scratch, sources):
 
 
 def test_upsert_rewrites_only_touched_buckets(spark):
-    from ordermart.streaming.common import KEY_BUCKET, upsert_by_key
+    from ordermart.sources.tables import KEY_BUCKET, upsert_by_key
 
     table = "upsert_buckets_test"
     first = spark.createDataFrame([(k, f"v{k}", 1) for k in range(200)] + [(None, "null key", 1)],
