@@ -947,3 +947,10 @@ SELECT d.customer_key, d.dim_rows, d.lifetime_revenue, coalesce(f.fact_orders, 0
        CAST(d.lifetime_revenue - coalesce(f.fact_net_revenue, 0) AS DECIMAL(38, 4)) AS difference
 FROM d LEFT JOIN f ON d.customer_key = f.customer_key
 """
+
+HEAVY_HITTER_PROVIDERS_SQL = WITH_ITEMS + """,
+per_provider AS (SELECT supplier_key, count(*) AS lines FROM int_order_items GROUP BY supplier_key),
+total AS (SELECT sum(lines) AS n FROM per_provider)
+SELECT p.supplier_key, CAST(p.lines AS DOUBLE) AS approx_lines, p.lines / t.n AS share
+FROM per_provider p, total t WHERE p.lines >= 0.01::DOUBLE * t.n
+"""

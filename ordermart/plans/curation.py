@@ -402,3 +402,54 @@ SELECT o_orderkey AS order_key, o_orderstatus AS status, loaded_at AS valid_from
            IS NULL AS is_current
 FROM c
 """
+
+# Characters Unicode counts as white space: tab to carriage return, space,
+# next line, no-break space, ogham space mark, en quad to hair space, line and
+# paragraph separators, narrow no-break space, medium mathematical space and
+# ideographic space.
+_WHITE_SPACE_SQL = " || ".join(
+    f"chr({c})"
+    for c in [9, 10, 11, 12, 13, 32, 133, 160, 5760, *range(8192, 8203), 8232, 8233, 8239, 8287, 12288]
+)
+
+CODE_VARIANTS_REPORT_SQL = (
+    "WITH coded AS (\n"
+    + "\n  UNION ALL ".join(
+        f"SELECT '{table}' AS table_name, '{column}' AS column_name, {column} AS raw_value FROM {table}"
+        for table, column in CODED_COLUMNS
+    )
+    + f"""
+),
+counted AS (
+  SELECT table_name, column_name, raw_value, count(*) AS n_records FROM coded
+  WHERE raw_value IS NOT NULL GROUP BY ALL
+)
+SELECT table_name, column_name, raw_value,
+       upper(trim(raw_value, {_WHITE_SPACE_SQL})) AS canonical_value, n_records
+FROM counted WHERE upper(trim(raw_value, {_WHITE_SPACE_SQL})) <> raw_value
+"""
+)
+
+CONFLICTING_ACCOUNT_KEYS_SQL = """
+WITH per_key AS (
+  SELECT c_custkey, count(*) AS total_rows,
+         count(DISTINCT (c_name, c_address, c_nationkey, c_phone, c_acctbal, c_mktsegment, c_comment))
+             AS versions,
+         count(DISTINCT c_name) + max(CASE WHEN c_name IS NULL THEN 1 ELSE 0 END) > 1 AS d_name,
+         count(DISTINCT c_address) + max(CASE WHEN c_address IS NULL THEN 1 ELSE 0 END) > 1 AS d_address,
+         count(DISTINCT c_nationkey) + max(CASE WHEN c_nationkey IS NULL THEN 1 ELSE 0 END) > 1
+             AS d_nationkey,
+         count(DISTINCT c_phone) + max(CASE WHEN c_phone IS NULL THEN 1 ELSE 0 END) > 1 AS d_phone,
+         count(DISTINCT c_acctbal) + max(CASE WHEN c_acctbal IS NULL THEN 1 ELSE 0 END) > 1 AS d_acctbal,
+         count(DISTINCT c_mktsegment) + max(CASE WHEN c_mktsegment IS NULL THEN 1 ELSE 0 END) > 1
+             AS d_mktsegment,
+         count(DISTINCT c_comment) + max(CASE WHEN c_comment IS NULL THEN 1 ELSE 0 END) > 1 AS d_comment
+  FROM accounts GROUP BY c_custkey
+)
+SELECT c_custkey AS customer_key, total_rows, versions,
+       concat_ws(',', CASE WHEN d_name THEN 'c_name' END, CASE WHEN d_address THEN 'c_address' END,
+                 CASE WHEN d_nationkey THEN 'c_nationkey' END, CASE WHEN d_phone THEN 'c_phone' END,
+                 CASE WHEN d_acctbal THEN 'c_acctbal' END, CASE WHEN d_mktsegment THEN 'c_mktsegment' END,
+                 CASE WHEN d_comment THEN 'c_comment' END) AS differing_columns
+FROM per_key WHERE versions > 1
+"""

@@ -53,6 +53,7 @@ CASES = [
     ("customer_value_history", A.run_customer_value_history, A.CUSTOMER_VALUE_HISTORY_SQL),
     ("segment_month_pivot", A.run_segment_month_pivot, A.SEGMENT_MONTH_PIVOT_SQL),
     ("mart_reconciliation", A.run_mart_reconciliation, A.MART_RECONCILIATION_SQL),
+    ("heavy_hitter_providers", A.run_heavy_hitter_providers, A.HEAVY_HITTER_PROVIDERS_SQL),
 ]
 
 # Top-k reports break ties between equal rows in any order, so they are

@@ -22,6 +22,12 @@ CASES = [
     ("order_line_coverage", C.run_order_line_coverage, C.ORDER_LINE_COVERAGE_SQL),
     ("late_arrivals_report", C.run_late_arrivals_report, C.LATE_ARRIVALS_REPORT_SQL),
     ("order_status_history", C.run_order_status_history, C.ORDER_STATUS_HISTORY_SQL),
+    ("code_variants_report", C.run_code_variants_report, C.CODE_VARIANTS_REPORT_SQL),
+    (
+        "conflicting_account_keys",
+        C.run_conflicting_account_keys,
+        C.CONFLICTING_ACCOUNT_KEYS_SQL,
+    ),
 ]
 
 
