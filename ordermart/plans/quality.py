@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ordermart.operators import checks
 from ordermart.plans.layers import Layers
+from ordermart.plans.marts import DIM_CUSTOMERS_SQL, FCT_ORDERS_SQL
 from ordermart.sources.reader import Sources
 from ordermart.sources.tables import MARTS_DATABASE, materialize_table
 
@@ -337,6 +338,54 @@ SELECT table_name, column_name, check_name, CAST(failures AS BIGINT) AS failures
 FROM f
 """
 
+# Reference SQL (DuckDB dialect) of the mart checks, over marts rebuilt from
+# the raw tables by their own reference SQL.
+MART_QUALITY_REPORT_SQL = f"""
+WITH fct_orders AS ({FCT_ORDERS_SQL}),
+dim_customers AS ({DIM_CUSTOMERS_SQL}),
+f AS (
+  SELECT 'fct_orders' AS table_name, 'order_key' AS column_name, 'unique' AS check_name,
+         (SELECT count(*) FROM (SELECT order_key FROM fct_orders WHERE order_key IS NOT NULL
+                                GROUP BY order_key HAVING count(*) > 1)) AS failures
+  UNION ALL SELECT 'fct_orders', 'order_key', 'not_null',
+         (SELECT count(*) FROM fct_orders WHERE order_key IS NULL)
+  UNION ALL SELECT 'fct_orders', 'customer_key', 'not_null',
+         (SELECT count(*) FROM fct_orders WHERE customer_key IS NULL)
+  UNION ALL SELECT 'fct_orders', 'customer_key', 'relationships',
+         (SELECT count(*) FROM fct_orders o WHERE customer_key IS NOT NULL
+            AND NOT EXISTS (SELECT 1 FROM dim_customers d WHERE d.customer_key = o.customer_key))
+  UNION ALL SELECT 'fct_orders', 'order_status', 'accepted_values',
+         (SELECT count(DISTINCT order_status) FROM fct_orders
+           WHERE order_status IS NOT NULL AND order_status NOT IN ('O', 'F', 'P'))
+  UNION ALL SELECT 'fct_orders', 'net_revenue', 'not_null',
+         (SELECT count(*) FROM fct_orders WHERE net_revenue IS NULL)
+  UNION ALL SELECT 'fct_orders', 'num_line_items', 'not_null',
+         (SELECT count(*) FROM fct_orders WHERE num_line_items IS NULL)
+  UNION ALL SELECT 'fct_orders', 'num_line_items', 'accepted_range',
+         (SELECT count(*) FROM fct_orders
+           WHERE num_line_items IS NOT NULL AND (num_line_items < 1 OR num_line_items > 50))
+  UNION ALL SELECT 'dim_customers', 'customer_key', 'unique',
+         (SELECT count(*) FROM (SELECT customer_key FROM dim_customers WHERE customer_key IS NOT NULL
+                                GROUP BY customer_key HAVING count(*) > 1))
+  UNION ALL SELECT 'dim_customers', 'customer_key', 'not_null',
+         (SELECT count(*) FROM dim_customers WHERE customer_key IS NULL)
+  UNION ALL SELECT 'dim_customers', 'customer_value_tier', 'accepted_values',
+         (SELECT count(DISTINCT customer_value_tier) FROM dim_customers
+           WHERE customer_value_tier IS NOT NULL
+             AND customer_value_tier NOT IN ('no_orders', 'standard', 'valuable', 'high_value'))
+  UNION ALL SELECT 'dim_customers', 'market_segment', 'accepted_values',
+         (SELECT count(DISTINCT market_segment) FROM dim_customers
+           WHERE market_segment IS NOT NULL
+             AND market_segment NOT IN ('AUTOMOBILE', 'BUILDING', 'FURNITURE', 'HOUSEHOLD', 'MACHINERY'))
+  UNION ALL SELECT 'dim_customers', 'lifetime_order_count', 'accepted_range',
+         (SELECT count(*) FROM dim_customers
+           WHERE lifetime_order_count IS NOT NULL AND lifetime_order_count < 0)
+)
+SELECT table_name, column_name, check_name, CAST(failures AS BIGINT) AS failures,
+       CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status
+FROM f
+"""
+
 # Reference SQL (DuckDB dialect) of each check with its default arguments.
 CHECK_UNIQUE_SQL = """
 SELECT o_orderkey AS value, count(*) AS n_records FROM order_headers

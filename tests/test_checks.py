@@ -73,6 +73,7 @@ CHECK_CASES = [
     ("check_accepted_values", quality.run_check_accepted_values, quality.CHECK_ACCEPTED_VALUES_SQL),
     ("check_accepted_range", quality.run_check_accepted_range, quality.CHECK_ACCEPTED_RANGE_SQL),
     ("source_quality_report", quality.run_source_quality_report, quality.SOURCE_QUALITY_REPORT_SQL),
+    ("mart_quality_report", quality.run_mart_quality_report, quality.MART_QUALITY_REPORT_SQL),
 ]
 
 
@@ -85,3 +86,9 @@ def test_source_report_on_odd_rows(spark, odd):
     actual = quality.run_source_quality_report(spark, odd).collect()
     assert len(actual) == 30
     assert_same_rows(actual, duck_rows(odd, quality.SOURCE_QUALITY_REPORT_SQL), "odd")
+
+
+def test_mart_report_on_odd_rows(spark, odd):
+    actual = quality.run_mart_quality_report(spark, odd).collect()
+    assert len(actual) == 13
+    assert_same_rows(actual, duck_rows(odd, quality.MART_QUALITY_REPORT_SQL), "odd")
