@@ -133,11 +133,6 @@ def orphan_rows(child_counts: DataFrame, parent_counts: DataFrame) -> DataFrame:
     return orphans.agg(F.coalesce(F.sum("__rows"), F.lit(0)).cast("bigint").alias("failures"))
 
 
-def unique_failures(df: DataFrame, column: str) -> DataFrame:
-    """One-row frame: distinct non-NULL values occurring in two or more rows."""
-    return repeated_keys(key_counts(df, column))
-
-
 def relationship_failures(
     child: DataFrame, column: str, parent: DataFrame, field: str
 ) -> DataFrame:

@@ -59,6 +59,8 @@ def farthest_point_centres(points: DataFrame, features: Sequence[str], k: int) -
     """``k`` starting centres by farthest-point traversal (one pass per centre)."""
     order = [F.col(f).desc() for f in features]
     first = points.orderBy(*order).select(*features).first()
+    if first is None:
+        return []
     centres = [_vector(first, features)]
     while len(centres) < k:
         far = points.select(*features, _nearest_distance(features, centres).alias("__d")).agg(
@@ -81,15 +83,21 @@ def _reseed(points: DataFrame, features: list[str], centres: list) -> list[float
 
 
 def kmeans(
-    points: DataFrame, features: Sequence[str], k: int = 4, max_passes: int = 500
+    points: DataFrame, features: Sequence[str], k: int = 4
 ) -> tuple[DataFrame, list]:
-    """Cluster ``points`` on ``features``; return (rows with ``cluster``, centres)."""
+    """Cluster ``points`` on ``features``; return (rows with ``cluster``, centres).
+
+    Passes go on until no row moves.  Centres that come back while rows still
+    move would repeat for ever, which raises ``RuntimeError``.  An empty input
+    gives no rows and no centres.
+    """
     features = list(features)
     ensure_checkpoint_dir(points.sparkSession)
     points = points.checkpoint(eager=True)
     centres = farthest_point_centres(points, features, k)
     previous = None
-    for _ in range(max_passes):
+    seen = set()
+    while centres:
         current = assign(features, centres)
         aggs = [F.avg(f).alias(f) for f in features]
         if previous is not None:
@@ -100,6 +108,9 @@ def kmeans(
         if previous is not None and sum(r["__moved"] for r in stats) == 0:
             # The last update moved no row, so the means are the centres.
             break
+        if repr(centres) in seen:
+            raise RuntimeError("k-means doesn't settle: the same centres came back while rows still move")
+        seen.add(repr(centres))
         means = {r["__c"]: _vector(r, features) for r in stats}
         updated = [means.get(i, centre) for i, centre in enumerate(centres)]
         for i in range(len(centres)):
@@ -108,4 +119,5 @@ def kmeans(
                 if seed is not None:
                     updated[i] = seed
         previous, centres = centres, updated
-    return points.withColumn("cluster", assign(features, centres).cast("int")), centres
+    cluster = assign(features, centres) if centres else F.lit(None)
+    return points.withColumn("cluster", cluster.cast("int")), centres

@@ -1,8 +1,9 @@
 """Reproducible stratified Bernoulli sampling.
 
-Each row gets a uniform draw from a 64-bit hash of its content, its position
-in the scan and the seed, so the same input, fraction and seed select the
-same rows, and identical repeated rows are drawn independently.  A row is
+Each row gets a uniform draw from a 64-bit hash of its content, its place in
+the stored files and the seed, so the same files, fraction and seed select the
+same rows however the scan is split, and identical repeated rows are drawn
+independently.  A row is
 kept when its draw is below the fraction; a non-empty stratum that kept no
 row keeps its row with the smallest draw instead, so every stratum is
 represented while every row of a stratum has the same chance.
@@ -17,8 +18,9 @@ _SCALE = float(2**53)
 
 
 def uniform_draw(df: DataFrame, seed: int) -> Column:
-    """A value in [0, 1) per row, fixed by content, scan position and seed."""
-    h = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns], F.monotonically_increasing_id(), F.lit(seed))
+    """A value in [0, 1) per row of a file-based table, fixed by content, file, row number and seed."""
+    place = F.col("_metadata.file_name"), F.col("_metadata.row_index")
+    h = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns], *place, F.lit(seed))
     return F.pmod(h, F.lit(2**53)).cast("double") / F.lit(_SCALE)
 
 

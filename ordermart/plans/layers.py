@@ -56,7 +56,22 @@ class Layers:
 
     @classmethod
     def from_sources(cls, sources: Sources, as_of=None) -> "Layers":
-        return cls(sources.order_lines, sources.order_headers, sources.accounts, as_of)
+        """Layers that open each source when a model first needs it."""
+        layers = cls.__new__(cls)
+        layers._sources, layers.as_of = sources, as_of
+        return layers
+
+    @cached_property
+    def order_lines(self) -> DataFrame:
+        return self._sources.order_lines
+
+    @cached_property
+    def order_headers(self) -> DataFrame:
+        return self._sources.order_headers
+
+    @cached_property
+    def accounts(self) -> DataFrame:
+        return self._sources.accounts
 
     @classmethod
     def from_folder(cls, spark: SparkSession, source_dir: str, as_of=None) -> "Layers":

@@ -34,9 +34,9 @@ def split_by_key(df: DataFrame, key: str, seed: int = 17) -> DataFrame:
 
 
 def _classifier(categorical: list[str], numeric: list[str], label: str) -> Pipeline:
-    indexers = [
-        StringIndexer(inputCol=c, outputCol=f"{c}__idx", handleInvalid="keep") for c in categorical
-    ]
+    indexer = StringIndexer(
+        inputCols=categorical, outputCols=[f"{c}__idx" for c in categorical], handleInvalid="keep"
+    )
     encoder = OneHotEncoder(
         inputCols=[f"{c}__idx" for c in categorical],
         outputCols=[f"{c}__vec" for c in categorical],
@@ -48,7 +48,7 @@ def _classifier(categorical: list[str], numeric: list[str], label: str) -> Pipel
         handleInvalid="keep",
     )
     model = LogisticRegression(labelCol=label, featuresCol="features", maxIter=50, regParam=0.01)
-    return Pipeline(stages=[*indexers, encoder, assembler, model])
+    return Pipeline(stages=[indexer, encoder, assembler, model])
 
 
 def train_and_score(
@@ -93,6 +93,10 @@ def late_shipment_features(items: DataFrame, accounts: DataFrame) -> DataFrame:
             F.col("discount_percentage").cast("double").alias("discount"),
             F.col("tax_rate").cast("double").alias("tax"),
             F.month("order_date").cast("double").alias("order_month_num"),
+            # The days from order to commit date, which is agreed when the order is placed.
+            (F.date_diff("ship_date", "order_date") - F.col("days_to_ship_vs_commit"))
+            .cast("double")
+            .alias("commit_lead_days"),
         ),
         "order_key",
     )
@@ -103,7 +107,7 @@ def late_shipment_model(items: DataFrame, accounts: DataFrame) -> DataFrame:
     return train_and_score(
         late_shipment_features(items, accounts),
         ["priority", "mode", "segment"],
-        ["quantity", "price", "discount", "tax", "order_month_num"],
+        ["quantity", "price", "discount", "tax", "order_month_num", "commit_lead_days"],
         "late",
         ["order_key", "line_number"],
         "late_probability",
@@ -148,6 +152,7 @@ def return_risk_features(items: DataFrame, parts: DataFrame, accounts: DataFrame
             F.col("extended_price").cast("double").alias("price"),
             F.col("discount_percentage").cast("double").alias("discount"),
             F.coalesce(F.col("days_to_ship_vs_commit"), F.lit(0)).cast("double").alias("delay"),
+            F.year("ship_date").cast("string").alias("ship_year"),
         ),
         "order_key",
     )
@@ -157,7 +162,7 @@ def return_risk_model(items: DataFrame, parts: DataFrame, accounts: DataFrame) -
     """Probability that each shipped line is returned (return flag ``R``)."""
     return train_and_score(
         return_risk_features(items, parts, accounts),
-        ["part_type", "mode", "segment", "priority"],
+        ["part_type", "mode", "segment", "priority", "ship_year"],
         ["quantity", "price", "discount", "delay"],
         "returned",
         ["order_key", "line_number"],

@@ -1,7 +1,7 @@
 """Session-level settings the jobs rely on: storage and checkpoint folders.
 
 Both folders come from the session, so on a cluster they point at shared
-storage the operator configured.  ``ordermart.storage.root`` chooses where
+storage the operator configured.  ``spark.ordermart.storage.root`` chooses where
 marts, states and reports are written; without it the catalog warehouse is
 used.  Iterative jobs cut lineage with ``DataFrame.checkpoint()`` in the
 folder named by ``spark.checkpoint.dir``; a folder is chosen only when the
@@ -15,7 +15,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-STORAGE_ROOT_CONF = "ordermart.storage.root"
+STORAGE_ROOT_CONF = "spark.ordermart.storage.root"
 
 
 def _join(root: str, *parts: str) -> str:

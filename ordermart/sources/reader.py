@@ -48,7 +48,8 @@ def read_source(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
         raise KeyError(f"unknown source table {table!r}")
     schema = SOURCE_SCHEMAS[table]
     path = source_path(source_dir, table)
-    return conform(spark.read.parquet(path), schema, table)
+    # Merging reads the footers of all files, in a job of its own; types that differ are an error.
+    return conform(spark.read.option("mergeSchema", True).parquet(path), schema, table)
 
 
 class Sources:

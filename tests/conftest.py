@@ -44,7 +44,7 @@ def spark(scratch):
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
-        .config("ordermart.storage.root", os.path.join(scratch, "store"))
+        .config("spark.ordermart.storage.root", os.path.join(scratch, "store"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
