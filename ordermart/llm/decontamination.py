@@ -41,8 +41,8 @@ LEAST_ANSWER = 0.5
 #: Rounds in which the directions are refined.
 ROUNDS = 2
 #: Rarest words of each item that passages are searched by, and how many a
-#: passage needs; half of a copied item has about six of them.
-SEARCH_WORDS, LEAST_WORDS = 12, 3
+#: passage needs.  Some passage holds three quarters of any item, so about nine.
+SEARCH_WORDS, LEAST_WORDS = 12, 4
 #: Documents whose passages are projected together.
 DOCUMENTS_AT_ONCE = 1000
 
@@ -153,7 +153,8 @@ def _project(words: np.ndarray, owners: np.ndarray, passages: int, idf: np.ndarr
     weights = idf[words]
     norms = np.sqrt(np.bincount(owners, weights**2, passages))
     starts = np.searchsorted(owners, np.arange(passages))
-    weighted = basis[words] * (weights / np.maximum(norms[owners], 1e-12))[:, None]
+    # Single precision is ample for cosines, and halves the memory that is moved.
+    weighted = basis.astype(np.float32)[words] * (weights / norms[owners]).astype(np.float32)[:, None]
     return np.add.reduceat(weighted, starts) if passages else np.empty((0, basis.shape[1]))
 
 
@@ -200,7 +201,7 @@ def _directions(hits: DataFrame, block: Block, idf: np.ndarray, rank: int) -> np
                     norms = np.sqrt(np.bincount(owners, idf[words] ** 2, len(rows)))
                     order = np.argsort(words, kind="stable")
                     used, starts = np.unique(words[order], return_index=True)
-                    scaled = images[owners[order]] * (idf[words] / norms[owners])[order, None]
+                    scaled = images[owners[order]] * (idf[words] / norms[owners])[order, None].astype(np.float32)
                     total[used] += np.add.reduceat(scaled, starts)
                     count += len(rows)
             if count:
@@ -236,7 +237,7 @@ def _matches(docs: DataFrame, block: Block) -> DataFrame:
             rows, firsts, words, owners = _vectors(batch, block.passage_words, idf > 0)
             latent = _project(words, owners, len(rows), idf, basis)
             latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-12)
-            cosines = latent @ images.T
+            cosines = latent @ images.T.astype(np.float32)
             for passage, item in zip(*np.nonzero(cosines >= LEAST_COSINE)):
                 places, terms = (batch.column(c)[int(rows[passage])].values.to_numpy() for c in ("places", "terms"))
                 # The item may begin before the passage or end after it.
@@ -265,7 +266,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id, item_id, overlap, cosine`` of every document that holds a benchmark item.
 
     ``benchmark`` has ``item_id``, ``text`` and, if known, ``answer``.  Items
-    that are NULL or have fewer than three telling words match nothing; equal
+    that are NULL or have fewer than four telling words match nothing; equal
     items all match.  NULL texts hold no item, repeated rows each give their
     matches, and other columns are ignored.
     """
