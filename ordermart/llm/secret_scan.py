@@ -128,7 +128,9 @@ def _deviates(token: Column, alphabet: str, half: str) -> Column:
 
 def _score(token: Column) -> Column:
     """The score in steps under the encoding that the characters allow."""
-    by_encoding = {name: _deviates(token, *ENCODINGS[name]) for name in ENCODINGS}
+    # The URL-safe form of base64 writes other signs for the last two letters.
+    standard = F.translate(token, "-_", "+/")
+    by_encoding = {name: _deviates(standard, *ENCODINGS[name]) for name in ENCODINGS}
     score = (
         F.when(token.rlike("^[0-9A-F]+$"), by_encoding["hex"])
         .when(token.rlike("^[A-Z2-7]+$"), by_encoding["base32"])
