@@ -6,9 +6,10 @@ size, and each block is held against every document.
 1. One pass over the texts keeps, for every document, where the block's
    telling words occur; words that many items share are left out.
 2. Documents are read in overlapping passages, as TF-IDF vectors over the
-   words that are the rarest of some item in the whole corpus.  A randomised singular value decomposition finds their main
-   directions: every task multiplies its passages with a few random vectors
-   and Spark adds the products up, so only a small matrix reaches the driver.
+   words that are the rarest of some item in the whole corpus.  A randomised
+   singular value decomposition finds their main directions: every task
+   multiplies its passages with a few random vectors and Spark adds the
+   products up, so only a small matrix reaches the driver.
 3. Passages near an item by cosine in that latent space are candidates.
 4. A candidate counts if the longest common subsequence of telling words
    covers most of the item, and if the item's answer is there too.  Reworded
@@ -41,10 +42,10 @@ LEAST_ANSWER = 0.5
 #: Rounds in which the directions are refined.
 ROUNDS = 2
 #: Rarest words of each item that passages are searched by, and how many a
-#: passage needs.  Some passage holds three quarters of any item, so about nine.
-SEARCH_WORDS, LEAST_WORDS = 12, 4
-#: Documents whose passages are projected together.
-DOCUMENTS_AT_ONCE = 1000
+#: passage needs; half of a copied item has about six of them.
+SEARCH_WORDS, LEAST_WORDS = 12, 3
+#: Documents whose passages are compared together, and passages that are projected together.
+DOCUMENTS_AT_ONCE, PASSAGES_AT_ONCE = 1000, 256
 
 #: ASCII upper case becomes lower case, and ASCII signs become spaces.
 _WORD_BYTES = bytes(b if chr(b).isalnum() or b >= 128 else 32 for b in range(128)).lower() + bytes(range(128, 256))
@@ -148,14 +149,38 @@ def _vectors(batch: pa.RecordBatch, width: int, searched: np.ndarray) -> tuple[n
     return keys >> 32, ((keys & 0xFFFFFFFF) - 1) * half, words, owners
 
 
-def _project(words: np.ndarray, owners: np.ndarray, passages: int, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """Unit TF-IDF vectors of the passages times ``basis``."""
+def _unit_weights(words: np.ndarray, owners: np.ndarray, passages: int, idf: np.ndarray) -> np.ndarray:
+    """Weight of each word in the unit TF-IDF vector of its passage."""
     weights = idf[words]
-    norms = np.sqrt(np.bincount(owners, weights**2, passages))
-    starts = np.searchsorted(owners, np.arange(passages))
-    # Single precision is ample for cosines, and halves the memory that is moved.
-    weighted = basis.astype(np.float32)[words] * (weights / norms[owners]).astype(np.float32)[:, None]
-    return np.add.reduceat(weighted, starts) if passages else np.empty((0, basis.shape[1]))
+    return weights / np.sqrt(np.bincount(owners, weights**2, passages))[owners]
+
+
+def _project(words: np.ndarray, owners: np.ndarray, passages: int, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """Unit TF-IDF vectors of the passages times ``basis``, in single precision, which is ample for cosines."""
+    weights = _unit_weights(words, owners, passages, idf).astype(np.float32)[:, None]
+    counts = np.bincount(owners, minlength=passages)
+    starts = np.cumsum(counts) - counts
+    images = np.zeros((passages, basis.shape[1]), np.float32)
+    # Passages in runs that fit in the processor's cache, one word of each at a time.
+    for first in range(0, passages, PASSAGES_AT_ONCE):
+        longest_first = first + np.argsort(-counts[first : first + PASSAGES_AT_ONCE], kind="stable")
+        total = np.zeros((len(longest_first), basis.shape[1]), np.float32)
+        for nth in range(counts[longest_first[0]]):
+            having = np.count_nonzero(counts[longest_first] > nth)
+            at = starts[longest_first[:having]] + nth
+            total[:having] += basis[words[at]] * weights[at]
+        images[longest_first] = total
+    return images
+
+
+def _add_products(products: np.ndarray, words: np.ndarray, owners: np.ndarray, weights: np.ndarray) -> None:
+    """Add, for each two words of a passage, the product of their weights; the later word is the row."""
+    # Words of a passage are neighbours: pair each with itself, then with the next, and so on.
+    apart = 0
+    while len(first := np.flatnonzero(owners[apart:] == owners[: len(owners) - apart])):
+        second = first + apart
+        np.add.at(products.reshape(-1), words[second] * len(products) + words[first], weights[first] * weights[second])
+        apart += 1
 
 
 def _search_weights(hits: DataFrame, block: Block) -> np.ndarray:
@@ -164,9 +189,11 @@ def _search_weights(hits: DataFrame, block: Block) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(size + 1, np.int64)
-        for batch in batches:
+        for batch in _parts(batches):
             rows, _, terms = _flat(batch)
-            seen[:size] += np.bincount(np.unique(rows * size + terms) % size, minlength=size)
+            present = np.zeros((batch.num_rows, size), bool)
+            present[rows, terms] = True
+            seen[:size] += present.sum(axis=0)
             seen[size] += batch.num_rows
         yield pa.record_batch([pa.array(range(size + 1)), pa.array(seen)], ["term", "documents"])
 
@@ -190,24 +217,24 @@ def _directions(hits: DataFrame, block: Block, idf: np.ndarray, rank: int) -> np
         items[i, sequence] = idf[sequence]
     items /= np.maximum(np.linalg.norm(items, axis=1, keepdims=True), 1e-12)
     basis = np.linalg.qr(items.T @ np.random.default_rng(0).normal(size=(len(items), rank)))[0]
+    searched = np.flatnonzero(idf)
     for _ in range(ROUNDS):
 
         def multiply(batches: Iterator[pa.RecordBatch], basis: np.ndarray = basis) -> Iterator[pa.RecordBatch]:
-            total, count = np.zeros(basis.shape), 0
+            # A passage has few words, so their products are summed before the many random vectors come in.
+            products, count = np.zeros((len(searched), len(searched))), 0
             for batch in _parts(batches):
                 rows, _, words, owners = _vectors(batch, block.passage_words, idf > 0)
-                if len(rows):
-                    images = _project(words, owners, len(rows), idf, basis)
-                    norms = np.sqrt(np.bincount(owners, idf[words] ** 2, len(rows)))
-                    order = np.argsort(words, kind="stable")
-                    used, starts = np.unique(words[order], return_index=True)
-                    scaled = images[owners[order]] * (idf[words] / norms[owners])[order, None].astype(np.float32)
-                    total[used] += np.add.reduceat(scaled, starts)
-                    count += len(rows)
+                weights = _unit_weights(words, owners, len(rows), idf)
+                _add_products(products, np.searchsorted(searched, words), owners, weights)
+                count += len(rows)
             if count:
-                used = np.flatnonzero(total.any(axis=1))
+                products += np.tril(products, -1).T
+                used = np.flatnonzero(products.diagonal())
+                images = products[np.ix_(used, used)] @ basis[searched[used]]
                 yield pa.record_batch(
-                    [pa.array([*used, -1]), pa.array([*total[used].tolist(), [float(count)] * basis.shape[1]])], ["term", "image"]
+                    [pa.array([*searched[used], -1]), pa.array([*images.tolist(), [float(count)] * basis.shape[1]])],
+                    ["term", "image"],
                 )
 
         columns = [F.sum(F.col("image")[i]).alias(f"x{i}") for i in range(basis.shape[1])]
@@ -229,7 +256,8 @@ def _matches(docs: DataFrame, block: Block) -> DataFrame:
     idf = _search_weights(hits, block)
     basis = _directions(hits, block, idf, min(BLOCK_ITEMS, len(block.terms), len(block.ids)))
     images = np.array([idf[sorted(set(s))] @ basis[sorted(set(s))] for s in block.sequences])
-    images = images / np.maximum(np.linalg.norm(images, axis=1, keepdims=True), 1e-12)
+    images = (images / np.maximum(np.linalg.norm(images, axis=1, keepdims=True), 1e-12)).astype(np.float32)
+    basis = basis.astype(np.float32)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _parts(batches):
@@ -237,7 +265,7 @@ def _matches(docs: DataFrame, block: Block) -> DataFrame:
             rows, firsts, words, owners = _vectors(batch, block.passage_words, idf > 0)
             latent = _project(words, owners, len(rows), idf, basis)
             latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-12)
-            cosines = latent @ images.T.astype(np.float32)
+            cosines = latent @ images.T
             for passage, item in zip(*np.nonzero(cosines >= LEAST_COSINE)):
                 places, terms = (batch.column(c)[int(rows[passage])].values.to_numpy() for c in ("places", "terms"))
                 # The item may begin before the passage or end after it.
@@ -266,7 +294,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id, item_id, overlap, cosine`` of every document that holds a benchmark item.
 
     ``benchmark`` has ``item_id``, ``text`` and, if known, ``answer``.  Items
-    that are NULL or have fewer than four telling words match nothing; equal
+    that are NULL or have fewer than three telling words match nothing; equal
     items all match.  NULL texts hold no item, repeated rows each give their
     matches, and other columns are ignored.
     """
