@@ -8,7 +8,8 @@ scores and are fitted to the training documents by one pass of expected
 counts over all segmentations.
 
 The corpus is first reduced to one row per distinct word, so a segmentation
-lattice is built once per word, whatever the number of documents.  Scores
+lattice is built once per word, whatever the number of documents, and sorted
+words build the lattice of an opening that they share only once.  Scores
 come back to documents in two ways: the ``FREQUENT_WORDS`` most common words,
 a table of bounded size, are looked up where the documents are read, and
 every other word is joined.
@@ -18,8 +19,9 @@ from __future__ import annotations
 
 import os
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import repeat
 from math import exp, log
 
 import numpy as np
@@ -44,9 +46,10 @@ SMOOTHING = 0.1
 
 
 @lru_cache(maxsize=2)
-def load_pieces(path: str) -> tuple[dict[str, int], list[int], np.ndarray]:
+def load_pieces(path: str) -> tuple[dict[str, int | None], list[int], np.ndarray]:
     """Pieces by text, the pieces of the 256 bytes, and the log of the starting probabilities.
 
+    Endings of pieces that are no pieces themselves are listed with None.
     Scores of this kind of vocabulary rank the pieces, so a piece starts with a
     probability in inverse proportion to its rank.
     """
@@ -60,8 +63,9 @@ def load_pieces(path: str) -> tuple[dict[str, int], list[int], np.ndarray]:
         elif not model.is_control(i) and not model.is_unknown(i):
             pieces[model.id_to_piece(i)] = i
             ranks[i] = 1 - model.get_score(i)
+    endings = {piece[at:]: None for piece in pieces for at in range(1, len(piece))}
     weights = 1 / (ranks + 1)
-    return pieces, of_byte, np.log(weights / weights.sum())
+    return endings | pieces, of_byte, np.log(weights / weights.sum())
 
 
 def default_pieces() -> str:
@@ -69,62 +73,88 @@ def default_pieces() -> str:
 
 
 class Lattice:
-    """All segmentations of words; the last entry of ``log_probs`` is the end of a document."""
+    """All segmentations of words; the last entry of ``log_probs`` is the end of a document.
+
+    Words may come in any order, but sorted ones are fast: what the recursion
+    found for the opening that a word shares with the one before is kept.
+    """
 
     def __init__(self, path: str, log_probs: np.ndarray | None = None) -> None:
         pieces, of_byte, start = load_pieces(path)
         self.log_probs = start if log_probs is None else log_probs
         values = self.log_probs.tolist()
-        self.pieces = {text: (i, values[i]) for text, i in pieces.items()}
-        self.longest = max(map(len, pieces))
+        self.pieces = {text: None if i is None else ((i,), values[i]) for text, i in pieces.items()}
         self.bytes = [(i, values[i]) for i in of_byte]
 
-    def _arcs(self, text: str) -> Iterator[list[tuple[int, tuple[int, ...], float]]]:
-        """For each end position, the start, piece ids and log probability of the arcs into it."""
-        get, longest = self.pieces.get, self.longest
-        for end in range(1, len(text) + 1):
-            arcs = []
-            for start in range(max(0, end - longest), end):
-                found = get(text[start:end])
-                if found is not None:
-                    arcs.append((start, found[:1], found[1]))
-            if not arcs or arcs[-1][0] != end - 1:
-                # A character without a piece of its own is spelled in bytes.
-                spelled = [self.bytes[b] for b in text[end - 1].encode("utf-8", "replace")]
-                arcs.append((end - 1, tuple(i for i, _ in spelled), sum(p for _, p in spelled)))
-            yield arcs
-
-    def log_probability(self, word: bytes) -> float:
-        """Natural log of the summed probability of all segmentations."""
-        if word == END:
-            return float(self.log_probs[-1])
-        forward = [0.0]
-        for arcs in self._arcs(WORD_MARK + word.decode("utf-8", "replace")):
-            terms = [forward[start] + p for start, _, p in arcs]
-            most = max(terms)
-            forward.append(most if len(terms) == 1 else most + log(sum([exp(t - most) for t in terms])))
-        return forward[-1]
-
-    def add_expected(self, word: bytes, count: int, expected: np.ndarray) -> None:
-        """Add the expected uses of each piece in ``count`` copies of the word."""
-        if word == END:
-            expected[-1] += count
-            return
-        lattice = list(self._arcs(WORD_MARK + word.decode("utf-8", "replace")))
-        forward = [0.0]
-        for arcs in lattice:
-            terms = [forward[start] + p for start, _, p in arcs]
-            most = max(terms)
-            forward.append(most + log(sum([exp(t - most) for t in terms])))
-        # Share of all segmentations, by probability, that pass each position.
-        passing = [0.0] * len(lattice) + [float(count)]
-        for end in range(len(lattice), 0, -1):
-            if passing[end] > 1e-9 * count:
-                for start, ids, p in lattice[end - 1]:
-                    share = passing[end] * exp(forward[start] + p - forward[end])
-                    passing[start] += share
+    def _arcs(self, text: str, end: int) -> list[tuple[int, tuple[int, ...], float]]:
+        """Start, piece ids and log probability of each arc into ``end``."""
+        pieces, arcs = self.pieces, []
+        for start in range(end - 1, -1, -1):
+            part = text[start:end]
+            if part not in pieces:
+                break
+            if found := pieces[part]:
+                arcs.append((start, *found))
+        if not arcs or arcs[0][0] != end - 1:
+            # A character without a piece of its own is spelled in bytes.
+            spelled = [self.bytes[b] for b in text[end - 1].encode("utf-8", "replace")]
+            arcs.append((end - 1, tuple(i for i, _ in spelled), sum(p for _, p in spelled)))
+        return arcs
+
+    def log_probabilities(self, words: Iterable[bytes]) -> Iterator[float]:
+        """For each word, the natural log of the summed probability of all segmentations."""
+        before, forward = "", [0.0]
+        for word in words:
+            if word == END:
+                yield float(self.log_probs[-1])
+                continue
+            text = WORD_MARK + word.decode("utf-8", "replace")
+            shared = len(os.path.commonprefix((before, text)))
+            del forward[shared + 1 :]
+            for end in range(shared + 1, len(text) + 1):
+                terms = [forward[start] + p for start, _, p in self._arcs(text, end)]
+                most = max(terms)
+                forward.append(most if len(terms) == 1 else most + log(sum([exp(t - most) for t in terms])))
+            before = text
+            yield forward[-1]
+
+    def expected_uses(self, counted: Iterable[tuple[bytes, int]]) -> np.ndarray:
+        """Expected uses of each piece in all segmentations of words that occur so many times."""
+        expected = [0.0] * len(self.log_probs)
+        # For each position: log probability up to it, the share of each arc
+        # into it, and how many words pass it.
+        before, forward, shares, passing = "", [0.0], [[]], [0.0]
+
+        def leave(position: int) -> None:
+            """Hand on the words that passed the positions after this one."""
+            while len(passing) > position + 1:
+                words = passing.pop()
+                forward.pop()
+                for start, ids, share in shares.pop():
+                    passing[start] += words * share
                     for i in ids:
-                        expected[i] += share
+                        expected[i] += words * share
+
+        for word, count in counted:
+            if word == END:
+                expected[-1] += count
+                continue
+            text = WORD_MARK + word.decode("utf-8", "replace")
+            shared = len(os.path.commonprefix((before, text)))
+            leave(shared)
+            for end in range(shared + 1, len(text) + 1):
+                arcs = self._arcs(text, end)
+                terms = [forward[start] + p for start, _, p in arcs]
+                most = max(terms)
+                weights = [exp(t - most) for t in terms]
+                total = sum(weights)
+                forward.append(most + log(total))
+                shares.append([(start, ids, w / total) for (start, ids, _), w in zip(arcs, weights)])
+                passing.append(0.0)
+            passing[-1] += count
+            before = text
+        leave(0)
+        return np.array(expected)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,10 +182,8 @@ def fit_pieces(words: DataFrame, pieces: str) -> np.ndarray:
     size = len(load_pieces(pieces)[2])
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice, expected = Lattice(pieces), np.zeros(size)
-        for batch in batches:
-            for word, count in zip(batch.column("word").to_pylist(), batch.column("learnt").to_pylist()):
-                lattice.add_expected(word, count, expected)
+        counted = (pair for b in batches for pair in zip(b.column("word").to_pylist(), b.column("learnt").to_pylist()))
+        expected = Lattice(pieces).expected_uses(counted)
         used = np.flatnonzero(expected)
         yield pa.record_batch([pa.array(used), pa.array(expected[used])], ["piece", "uses"])
 
@@ -184,6 +212,7 @@ def score_documents(docs: DataFrame, pieces: str | None = None) -> DataFrame:
         .mapInArrow(_count_words, "word binary, learnt bigint, other bigint")
         .groupBy("word")
         .agg(F.sum("learnt").alias("learnt"), F.sum("other").alias("other"))
+        .sortWithinPartitions("word")
         .checkpoint()
     )
     totals = words.agg(F.coalesce(F.sum("learnt"), F.lit(0)).alias("tokens"), F.count_if(F.col("learnt") > 0).alias("distinct"))
@@ -191,9 +220,10 @@ def score_documents(docs: DataFrame, pieces: str | None = None) -> DataFrame:
     log_probs = fit_pieces(words, path)
 
     @F.arrow_udf("double")
-    def lattice_score(batch: pa.Array) -> pa.Array:
+    def lattice_score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         lattice = Lattice(path, log_probs)
-        return pa.array([lattice.log_probability(w.as_py()) / log(10) for w in batch], pa.float64())
+        for batch in batches:
+            yield pa.array([p / log(10) for p in lattice.log_probabilities(batch.to_pylist())], pa.float64())
 
     scored = words.select(
         "word",
@@ -205,37 +235,30 @@ def score_documents(docs: DataFrame, pieces: str | None = None) -> DataFrame:
     frequent = (
         scored.where(F.octet_length("word") <= FREQUENT_BYTES).orderBy(F.desc("uses"), "word").limit(FREQUENT_WORDS)
     )
-    table = frequent.select("word", "known", "base", "lattice").toArrow().to_pydict()
+    table = frequent.select("word", "known", "base", "lattice").toArrow()
+    # One more column of zeros takes the words that aren't frequent.
+    values = np.array([[*table.column(c).cast("double").to_pylist(), 0.0] for c in ("known", "base", "lattice")])
     looked_up = docs.sparkSession.sparkContext.broadcast(
-        dict(zip(table["word"], zip(table["known"], table["base"], table["lattice"])))
+        ({word: i for i, word in enumerate(table.column("word").to_pylist())}, values)
     )
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One row with the sums over frequent words per document, and one per other word."""
-        table = looked_up.value
+        places, values = looked_up.value
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                ids, rows, rare_ids, rare = [], [], [], []
+                sums, rare_ids, rare = [], [], []
                 for i, text in enumerate(part.column("text").cast(pa.binary())):
-                    counts = Counter(text.as_py().lower().split())
-                    counts[END] = 1
-                    n = known = 0
-                    base = lattice = 0.0
-                    for word, uses in counts.items():
-                        found = table.get(word)
-                        if found is None:
-                            rare_ids.append(i)
-                            rare.append((word, uses))
-                        else:
-                            n += uses
-                            known += uses * found[0]
-                            base += uses * found[1]
-                            lattice += uses * found[2]
-                    ids.append(i)
-                    rows.append((None, n, known, base, lattice))
+                    words = [*text.as_py().lower().split(), END]
+                    found = np.fromiter(map(places.get, words, repeat(len(places))), np.int64, len(words))
+                    others = Counter([words[k] for k in np.flatnonzero(found == len(places)).tolist()])
+                    rare_ids += [i] * len(others)
+                    rare += others.items()
+                    sums.append((len(words) - others.total(), *values[:, found].sum(axis=1).tolist()))
+                rows = [(None, n, int(known), base, lattice) for n, known, base, lattice in sums]
                 rows += [(word, uses, 0, 0.0, 0.0) for word, uses in rare]
-                columns = [part.column("doc_id").take(pa.array(ids + rare_ids, pa.int64()))]
+                columns = [part.column("doc_id").take(pa.array([*range(part.num_rows), *rare_ids], pa.int64()))]
                 kinds = (pa.binary(), pa.int64(), pa.int64(), pa.float64(), pa.float64())
                 columns += [pa.array(x, kind) for x, kind in zip(zip(*rows), kinds)]
                 yield pa.record_batch(columns, ["doc_id", "word", "n", "known", "base", "lattice"])
