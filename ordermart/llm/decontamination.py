@@ -1,51 +1,49 @@
-"""Benchmark passages in documents, found by latent semantic retrieval.
+"""Benchmark items in documents, found by the share of their own words.
 
 Benchmark items are a stated query set: they are taken in blocks of bounded
 size, and each block is held against every document.
 
-1. One pass over the texts keeps, for every document, where the block's
-   telling words occur; words that many items share are left out.
-2. Documents are read in overlapping passages, as TF-IDF vectors over the
-   words that are the rarest of some item in the whole corpus.  A randomised
-   singular value decomposition finds their main directions: every task
-   multiplies its passages with a few random vectors and Spark adds the
-   products up, so only a small matrix reaches the driver.
-3. Passages near an item by cosine in that latent space are candidates.
-4. A candidate counts if the longest common subsequence of telling words
-   covers most of the item, and if the item's answer is there too.  Reworded
-   or interrupted copies pass; texts on the same subject don't.
+1. One pass over the texts counts in how many documents each word of the
+   items occurs.  Common words weigh little, but none is left out, so items
+   that share a passage, or are equal, keep all their words.
+2. A second pass adds up, for every document and then for each of its
+   passages, how much of each item's weight the words there cover.  Other text
+   in the passage, such as further items, takes nothing away from that share.
+   Passages are a few times as long as the item itself, whatever the length of
+   the other items.
+3. An item is found if the heaviest common subsequence of its words and the
+   passage has most of the item's weight, and if the item's answer, where one
+   is known, is there too.  Reworded or interrupted copies pass; texts on the same subject don't.
+
+The subsequence can't weigh more than the words that the passage covers, so
+the second step never loses an item that the third would find.
 """
 
 from __future__ import annotations
 
-import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.llm.text import read_documents, text_or_empty
-from ordermart.session import ensure_checkpoint_dir
 
-#: Items of a block; also the rank of the latent space, so that every item can have its own direction.
+#: Items of a block, which bounds the table of weights that every task holds.
 BLOCK_ITEMS = 256
-#: Words in more than this share of a block's items tell nothing, unless fewer than ``FEW_ITEMS`` have them.
-COMMON_SHARE, FEW_ITEMS = 0.05, 3
-#: Least cosine of a candidate, and least share of the item's telling words found in order.
-LEAST_COSINE, LEAST_OVERLAP = 0.5, 0.8
-#: Least share of the answer's telling words.
-LEAST_ANSWER = 0.5
-#: Rounds in which the directions are refined.
-ROUNDS = 2
-#: Rarest words of each item that passages are searched by, and how many a
-#: passage needs; half of a copied item has about six of them.
-SEARCH_WORDS, LEAST_WORDS = 12, 3
-#: Documents whose passages are compared together, and passages that are projected together.
-DOCUMENTS_AT_ONCE, PASSAGES_AT_ONCE = 1000, 256
+#: Least share of the item's weight found in order, and of the answer's weight.
+LEAST_OVERLAP, LEAST_ANSWER = 0.8, 0.5
+#: Distinct words that an item needs.
+LEAST_WORDS = 3
+#: Shortest step between passages, in words; longer items have longer steps.
+LEAST_STEP = 64
+#: Steps that a passage is long.  A copy of up to two steps lies whole in one passage.
+PASSAGE_STEPS = 3
+#: Room for rounding when sums of weights are compared.
+ROUNDING = 1e-4
 
 #: ASCII upper case becomes lower case, and ASCII signs become spaces.
 _WORD_BYTES = bytes(b if chr(b).isalnum() or b >= 128 else 32 for b in range(128)).lower() + bytes(range(128, 256))
@@ -57,270 +55,174 @@ def _words(text: str) -> list[bytes]:
 
 @dataclass
 class Block:
-    """Items as sequences of telling words, with what their answers hold."""
+    """Distinct items as word sequences, with the identifiers that share each and what their answers hold."""
 
-    ids: list
+    ids: list[list]
     terms: dict[bytes, int]
-    sequences: list[list[int]]
-    answers: list[set[int]]
-    passage_words: int
+    sequences: list[np.ndarray]
+    answers: list[np.ndarray]
 
 
 def make_block(items: list[tuple]) -> Block:
-    """``items`` are ``(id, text, answer)``; without an answer the last sentence stands for it."""
-    words = [_words(text) for _, text, _ in items]
-    spread = Counter(word for each in words for word in set(each))
-    most = max(FEW_ITEMS, COMMON_SHARE * len(items))
-    terms = {word: i for i, word in enumerate(sorted(w for w, n in spread.items() if n <= most))}
-    answers = [answer or re.split(r"[.!?\n]+", text.strip(" .!?\n"))[-1] for _, text, answer in items]
+    """``items`` are ``(id, text, answer)``; without a known answer the text alone decides."""
+    terms: dict[bytes, int] = {}
+
+    def numbers(words: list[bytes]) -> tuple[int, ...]:
+        return tuple(terms.setdefault(w, len(terms)) for w in words)
+
+    merged: dict[tuple, list] = {}
+    for item_id, text, answer in items:
+        words = _words(text)
+        if len(set(words)) >= LEAST_WORDS:
+            merged.setdefault((numbers(words), numbers(sorted(set(_words(answer or ""))))), []).append(item_id)
     return Block(
-        [i for i, *_ in items],
+        list(merged.values()),
         terms,
-        [[terms[w] for w in each if w in terms] for each in words],
-        [{terms[w] for w in _words(answer) if w in terms} for answer in answers],
-        max(16, *map(len, words)),
+        [np.array(sequence) for sequence, _ in merged],
+        [np.array(answer, np.int64) for _, answer in merged],
     )
 
 
-def common_subsequence(item: list[int], found: list[int]) -> int:
-    """Length of the longest common subsequence."""
-    row = [0] * (len(item) + 1)
+def common_weight(item: np.ndarray, found: np.ndarray, weights: np.ndarray) -> float:
+    """Weight of the heaviest common subsequence; ``weights`` are those of the item's words."""
+    row = np.zeros(len(item) + 1)
     for word in found:
-        before = 0
-        for i, own in enumerate(item, 1):
-            before, row[i] = row[i], before + 1 if word == own else max(row[i], row[i - 1])
-    return row[-1]
+        row[1:] = np.maximum.accumulate(np.maximum(row[1:], (row[:-1] + weights) * (item == word)))
+    return float(row[-1])
 
 
-def _telling_words(docs: DataFrame, block: Block) -> DataFrame:
-    """``doc_id, places, terms`` of the documents that have enough telling words."""
+def _word_weights(texts: DataFrame, block: Block) -> np.ndarray:
+    """Inverse document frequency of the block's words over all documents."""
     terms = block.terms
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        get = terms.get
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: Counter = Counter()
         for batch in batches:
-            rows, places, found = [], [], []
-            for i, text in enumerate(batch.column("text").cast(pa.binary())):
-                words = text.as_py().translate(_WORD_BYTES).split()
-                if len(terms.keys() & words) >= LEAST_WORDS:
-                    hits = [(at, t) for at, t in enumerate(map(get, words)) if t is not None]
-                    rows.append(i)
-                    places.append([at for at, _ in hits])
-                    found.append([t for _, t in hits])
-            lists = pa.list_(pa.int32())
-            columns = [batch.column("doc_id").take(pa.array(rows, pa.int64())), pa.array(places, lists), pa.array(found, lists)]
-            yield pa.record_batch(columns, ["doc_id", "places", "terms"])
-
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(find, f"doc_id {id_type}, places array<int>, terms array<int>").checkpoint()
-
-
-def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The batches in pieces whose passages fit in memory as dense vectors."""
-    for batch in batches:
-        for at in range(0, batch.num_rows, DOCUMENTS_AT_ONCE):
-            yield batch.slice(at, DOCUMENTS_AT_ONCE)
-
-
-def _flat(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, place and term of every telling word in the batch."""
-    places, terms = batch.column("places"), batch.column("terms")
-    rows = np.repeat(np.arange(batch.num_rows), np.diff(places.offsets.to_numpy()))
-    return rows, places.flatten().to_numpy(), terms.flatten().to_numpy()
-
+            seen[None] += batch.num_rows
+            for text in batch.column("text").cast(pa.binary()):
+                seen.update(terms.keys() & text.as_py().translate(_WORD_BYTES).split())
+        numbers = [-1 if word is None else terms[word] for word in seen]
+        yield pa.record_batch([pa.array(numbers, pa.int64()), pa.array(seen.values(), pa.int64())], ["term", "n"])
+
+    seen = np.zeros(len(terms) + 1)
+    counts = texts.select("text").mapInArrow(count, "term bigint, n bigint").groupBy("term").agg(F.sum("n").alias("n"))
+    for r in counts.collect():
+        seen[r["term"]] = r["n"]
+    return np.log((seen[-1] + 1) / (seen[:-1] + 1)) + 1
+
+
+class Search:
+    """Finds the items of a block in single texts."""
+
+    def __init__(self, block: Block, weights: np.ndarray) -> None:
+        self.block, self.weights = block, weights
+        #: Weight of each term in each item, all its places together.
+        self.table = np.zeros((len(weights), len(block.ids)), np.float32)
+        for i, sequence in enumerate(block.sequences):
+            np.add.at(self.table[:, i], sequence, weights[sequence])
+        self.least = self.table.sum(axis=0) * (LEAST_OVERLAP - ROUNDING)
+        # Items of similar length share their passages.
+        self.steps = np.array([max(LEAST_STEP, 1 << (len(s) - 1).bit_length()) for s in block.sequences])
+
+    def find(self, text: bytes) -> dict[int, tuple[float, float]]:
+        """Overlap and cosine of each item that the text holds, by the item's place in the block."""
+        words = text.translate(_WORD_BYTES).split()
+        terms = self.block.terms
+        present = [terms[w] for w in terms.keys() & words]
+        if len(present) < LEAST_WORDS:
+            return {}
+        possible = np.flatnonzero(self.table[present].sum(axis=0) >= self.least)
+        if not len(possible):
+            return {}
+        hits = np.fromiter((terms.get(w, -1) for w in words), np.int64, len(words))
+        best: dict[int, tuple[float, float]] = {}
+        for step in np.unique(self.steps[possible]).tolist():
+            items = possible[self.steps[possible] == step]
+            table, least = self.table[:, items], self.least[items]
+            for start in range(0, max(1, len(hits) - (PASSAGE_STEPS - 1) * step), step):
+                passage = hits[start : start + PASSAGE_STEPS * step]
+                passage = passage[passage >= 0]
+                covered = table[np.unique(passage)].sum(axis=0)
+                for item in items[covered >= least].tolist():
+                    # The answer may stand just outside the passage.
+                    around = hits[max(0, start - step) : start + (PASSAGE_STEPS + 1) * step]
+                    match = self._compare(item, passage, around)
+                    if match:
+                        best[item] = max(best.get(item, match), match)
+        return best
+
+    def _compare(self, item: int, passage: np.ndarray, around: np.ndarray) -> tuple[float, float] | None:
+        sequence, answer = self.block.sequences[item], self.block.answers[item]
+        weights, own = self.weights[sequence], self.table[:, item]
+        overlap = common_weight(sequence, passage[own[passage] > 0], weights) / weights.sum()
+        known = self.weights[answer[np.isin(answer, around)]].sum()
+        if overlap < LEAST_OVERLAP - 1e-9 or known < LEAST_ANSWER * self.weights[answer].sum():
+            return None
+        found = np.bincount(passage, minlength=len(own)) * self.weights
+        return min(overlap, 1.0), float(found @ own / np.linalg.norm(found) / np.linalg.norm(own))
+
+
+def _searches(texts: DataFrame, benchmark: DataFrame) -> Iterator[Search]:
+    """One search for each block of the benchmark."""
+    answer = F.col("answer").cast("string") if "answer" in benchmark.columns else F.lit(None).cast("string")
+    items = benchmark.where("text is not null").select("item_id", "text", answer.alias("answer"))
+    blocks = -(-items.count() // BLOCK_ITEMS)
+    for number in range(blocks):
+        # Equal items fall in one block, where they are merged.
+        chosen = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == number).orderBy("item_id")
+        block = make_block([tuple(r) for r in chosen.collect()])
+        if block.ids:
+            yield Search(block, _word_weights(texts, block))
 
-def _vectors(batch: pa.RecordBatch, width: int, searched: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Row and first place of each passage, and the distinct searched words with their passage.
 
-    Passages start at every half width, so each word lies in two of them.
-    """
-    rows, places, terms = _flat(batch)
-    kept = searched[terms]
-    rows, places, terms = rows[kept], places[kept], terms[kept]
-    half = width // 2
-    number = places // half + 1
-    keys = np.concatenate((rows, rows)).astype(np.int64) << 32 | np.concatenate((number, number - 1))
-    keys, owners = np.unique(keys, return_inverse=True)
-    pairs = np.unique(owners.astype(np.int64) * len(searched) + np.concatenate((terms, terms)))
-    owners, words = np.divmod(pairs, len(searched))
-    full = np.bincount(owners, minlength=len(keys)) >= LEAST_WORDS
-    renumbered = np.cumsum(full) - 1
-    keys, words, owners = keys[full], words[full[owners]], renumbered[owners[full[owners]]]
-    return keys >> 32, ((keys & 0xFFFFFFFF) - 1) * half, words, owners
-
-
-def _unit_weights(words: np.ndarray, owners: np.ndarray, passages: int, idf: np.ndarray) -> np.ndarray:
-    """Weight of each word in the unit TF-IDF vector of its passage."""
-    weights = idf[words]
-    return weights / np.sqrt(np.bincount(owners, weights**2, passages))[owners]
-
-
-def _project(words: np.ndarray, owners: np.ndarray, passages: int, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """Unit TF-IDF vectors of the passages times ``basis``, in single precision, which is ample for cosines."""
-    weights = _unit_weights(words, owners, passages, idf).astype(np.float32)[:, None]
-    counts = np.bincount(owners, minlength=passages)
-    starts = np.cumsum(counts) - counts
-    images = np.zeros((passages, basis.shape[1]), np.float32)
-    # Passages in runs that fit in the processor's cache, one word of each at a time.
-    for first in range(0, passages, PASSAGES_AT_ONCE):
-        longest_first = first + np.argsort(-counts[first : first + PASSAGES_AT_ONCE], kind="stable")
-        total = np.zeros((len(longest_first), basis.shape[1]), np.float32)
-        for nth in range(counts[longest_first[0]]):
-            having = np.count_nonzero(counts[longest_first] > nth)
-            at = starts[longest_first[:having]] + nth
-            total[:having] += basis[words[at]] * weights[at]
-        images[longest_first] = total
-    return images
-
-
-def _add_products(products: np.ndarray, words: np.ndarray, owners: np.ndarray, weights: np.ndarray) -> None:
-    """Add, for each two words of a passage, the product of their weights; the later word is the row."""
-    # Words of a passage are neighbours: pair each with itself, then with the next, and so on.
-    apart = 0
-    while len(first := np.flatnonzero(owners[apart:] == owners[: len(owners) - apart])):
-        second = first + apart
-        np.add.at(products.reshape(-1), words[second] * len(products) + words[first], weights[first] * weights[second])
-        apart += 1
-
-
-def _search_weights(hits: DataFrame, block: Block) -> np.ndarray:
-    """Inverse document frequency over all documents of the words searched by; 0 for the others."""
-    size = len(block.terms)
+def _holds_none(search: Search) -> Callable[[Column], Column]:
+    @F.arrow_udf("boolean")
+    def clean(texts: pa.Array) -> pa.Array:
+        return pa.array([not search.find(text.as_py()) for text in texts.cast(pa.binary())], pa.bool_())
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(size + 1, np.int64)
-        for batch in _parts(batches):
-            rows, _, terms = _flat(batch)
-            present = np.zeros((batch.num_rows, size), bool)
-            present[rows, terms] = True
-            seen[:size] += present.sum(axis=0)
-            seen[size] += batch.num_rows
-        yield pa.record_batch([pa.array(range(size + 1)), pa.array(seen)], ["term", "documents"])
-
-    seen = np.zeros(size + 1)
-    parts = hits.mapInArrow(count, "term bigint, documents bigint")
-    for r in parts.groupBy("term").agg(F.sum("documents").alias("documents")).collect():
-        seen[r["term"]] = r["documents"]
-    idf = np.log((seen[size] + 1) / (seen[:size] + 1)) + 1
-    weights = np.zeros(size)
-    for sequence in block.sequences:
-        rarest = sorted(set(sequence), key=lambda t: (seen[t], t))[:SEARCH_WORDS]
-        weights[rarest] = idf[rarest]
-    return weights
-
-
-def _directions(hits: DataFrame, block: Block, idf: np.ndarray, rank: int) -> np.ndarray:
-    """Orthonormal main directions of passages and items, by randomised range finding."""
-    size = len(block.terms)
-    items = np.zeros((len(block.ids), size))
-    for i, sequence in enumerate(block.sequences):
-        items[i, sequence] = idf[sequence]
-    items /= np.maximum(np.linalg.norm(items, axis=1, keepdims=True), 1e-12)
-    basis = np.linalg.qr(items.T @ np.random.default_rng(0).normal(size=(len(items), rank)))[0]
-    searched = np.flatnonzero(idf)
-    for _ in range(ROUNDS):
-
-        def multiply(batches: Iterator[pa.RecordBatch], basis: np.ndarray = basis) -> Iterator[pa.RecordBatch]:
-            # A passage has few words, so their products are summed before the many random vectors come in.
-            products, count = np.zeros((len(searched), len(searched))), 0
-            for batch in _parts(batches):
-                rows, _, words, owners = _vectors(batch, block.passage_words, idf > 0)
-                weights = _unit_weights(words, owners, len(rows), idf)
-                _add_products(products, np.searchsorted(searched, words), owners, weights)
-                count += len(rows)
-            if count:
-                products += np.tril(products, -1).T
-                used = np.flatnonzero(products.diagonal())
-                images = products[np.ix_(used, used)] @ basis[searched[used]]
-                yield pa.record_batch(
-                    [pa.array([*searched[used], -1]), pa.array([*images.tolist(), [float(count)] * basis.shape[1]])],
-                    ["term", "image"],
-                )
-
-        columns = [F.sum(F.col("image")[i]).alias(f"x{i}") for i in range(basis.shape[1])]
-        sums = hits.mapInArrow(multiply, "term bigint, image array<double>").groupBy("term").agg(*columns).toArrow()
-        image, passages = np.zeros(basis.shape), 0.0
-        for term, *values in zip(*(column.to_pylist() for column in sums.columns)):
-            if term < 0:
-                passages = values[0]
-            else:
-                image[term] = values
-        # Items weigh as much as all passages together, so none loses its direction.
-        image = image / max(passages, 1.0) + items.T @ (items @ basis) / len(items)
-        basis = np.linalg.qr(image)[0]
-    return basis
-
-
-def _matches(docs: DataFrame, block: Block) -> DataFrame:
-    hits = _telling_words(docs, block)
-    idf = _search_weights(hits, block)
-    basis = _directions(hits, block, idf, min(BLOCK_ITEMS, len(block.terms), len(block.ids)))
-    images = np.array([idf[sorted(set(s))] @ basis[sorted(set(s))] for s in block.sequences])
-    images = (images / np.maximum(np.linalg.norm(images, axis=1, keepdims=True), 1e-12)).astype(np.float32)
-    basis = basis.astype(np.float32)
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _parts(batches):
-            best = {}
-            rows, firsts, words, owners = _vectors(batch, block.passage_words, idf > 0)
-            latent = _project(words, owners, len(rows), idf, basis)
-            latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-12)
-            cosines = latent @ images.T
-            for passage, item in zip(*np.nonzero(cosines >= LEAST_COSINE)):
-                places, terms = (batch.column(c)[int(rows[passage])].values.to_numpy() for c in ("places", "terms"))
-                # The item may begin before the passage or end after it.
-                reach = firsts[passage] - block.passage_words, firsts[passage] + 2 * block.passage_words
-                found = terms[slice(*np.searchsorted(places, reach))].tolist()
-                sequence, answer = block.sequences[item], block.answers[item]
-                if sum((Counter(sequence) & Counter(found)).values()) < LEAST_OVERLAP * len(sequence):
-                    continue
-                overlap = common_subsequence(sequence, found) / len(sequence)
-                if overlap >= LEAST_OVERLAP and len(answer.intersection(found)) >= LEAST_ANSWER * len(answer):
-                    key = int(rows[passage]), int(item)
-                    best[key] = max(best.get(key, (0.0, 0.0)), (overlap, float(cosines[passage, item])))
-            columns = [
-                batch.column("doc_id").take(pa.array([row for row, _ in best], pa.int64())),
-                pa.array([block.ids[item] for _, item in best], pa.int64()),
-                pa.array([overlap for overlap, _ in best.values()], pa.float64()),
-                pa.array([cosine for _, cosine in best.values()], pa.float64()),
-            ]
-            yield pa.record_batch(columns, ["doc_id", "item_id", "overlap", "cosine"])
-
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    return hits.mapInArrow(compare, f"doc_id {id_type}, item_id bigint, overlap double, cosine double")
+    return clean
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id, item_id, overlap, cosine`` of every document that holds a benchmark item.
 
     ``benchmark`` has ``item_id``, ``text`` and, if known, ``answer``.  Items
-    that are NULL or have fewer than three telling words match nothing; equal
+    that are NULL or have fewer than three different words match nothing; equal
     items all match.  NULL texts hold no item, repeated rows each give their
     matches, and other columns are ignored.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select("doc_id", text_or_empty("text").alias("text"))
-    answer = F.col("answer").cast("string") if "answer" in benchmark.columns else F.lit(None).cast("string")
-    items = benchmark.where("text is not null").select("item_id", "text", answer.alias("answer"))
-    blocks = -(-items.count() // BLOCK_ITEMS)
-    found = docs.sparkSession.createDataFrame(
-        [], f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, item_id bigint, overlap double, cosine double"
-    )
-    for number in range(blocks):
-        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number).orderBy("item_id")
-        block = make_block([tuple(r) for r in chosen.collect()])
-        usable = [i for i, sequence in enumerate(block.sequences) if len(set(sequence)) >= LEAST_WORDS]
-        if usable:
-            block.ids, block.sequences, block.answers = (
-                [values[i] for i in usable] for values in (block.ids, block.sequences, block.answers)
-            )
-            found = found.unionByName(_matches(texts, block))
+    schema = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, item_id bigint, overlap double, cosine double"
+    found = docs.sparkSession.createDataFrame([], schema)
+    for search in _searches(texts, benchmark):
+
+        def match(batches: Iterator[pa.RecordBatch], search: Search = search) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                matches = [
+                    (row, item_id, *figures)
+                    for row, text in enumerate(batch.column("text").cast(pa.binary()))
+                    for item, figures in search.find(text.as_py()).items()
+                    for item_id in search.block.ids[item]
+                ]
+                rows, ids, overlaps, cosines = zip(*matches) if matches else ((), (), (), ())
+                columns = [
+                    batch.column("doc_id").take(pa.array(rows, pa.int64())),
+                    pa.array(ids, pa.int64()),
+                    pa.array(overlaps, pa.float64()),
+                    pa.array(cosines, pa.float64()),
+                ]
+                yield pa.record_batch(columns, ["doc_id", "item_id", "overlap", "cosine"])
+
+        found = found.unionByName(texts.mapInArrow(match, schema))
     return found
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` without any benchmark item, with all their columns."""
-    return docs.join(benchmark_matches(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """The rows of ``docs`` whose own text holds no benchmark item, with all their columns."""
+    texts = docs.select(text_or_empty("text").alias("text"))
+    for search in _searches(texts, benchmark):
+        docs = docs.where(_holds_none(search)(text_or_empty("text")))
+    return docs
 
 
 def run_benchmark_matches(spark: SparkSession, source_dir: str) -> DataFrame:
