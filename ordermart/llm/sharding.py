@@ -3,8 +3,10 @@
 Documents are linked when their texts are equal.  Every document starts in a
 shard given by a hash of its identifier.  Then, in rounds of Spark joins, the
 documents of a group move towards the shard that already holds most of the
-group, as far as that shard has room for linked documents; documents without
-links make up the difference at the end, so every shard gets its exact share.
+group and has room for all of it.  A group that no shard can hold fills as few
+shards as it needs.  Documents that found no room ask again, for the shards that
+have some left.  Documents without links make up the difference at the end, so
+every shard gets its exact share.
 
 Rounds never look at single documents.  The copies of one text in one of
 ``PIECES`` hash pieces move as one bundle with a weight, so a text that makes
@@ -14,6 +16,7 @@ Shares, loads and offsets are one number per shard or per slice of a shard.
 
 from __future__ import annotations
 
+import uuid
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -44,38 +47,73 @@ def _first_above(ends: list[int], number: Column) -> Column:
     return F.size(F.filter(F.array(*map(F.lit, ends)), lambda end: end <= number)) + 1
 
 
-def _moves(bundles: DataFrame, room: list[int]) -> DataFrame:
-    """The bundles after one round of moves; ``moved`` marks those that changed shard."""
-    spark = bundles.sparkSession
+def _homes(bundles: DataFrame, room: list[int]) -> DataFrame:
+    """The shards that each group should lie in: ``group, homes, free``.
+
+    ``homes`` are the fewest shards that hold the group, the fullest first;
+    each comes with the room in it and in those before it, ``free`` in all.
+    """
+    own = bundles.groupBy("group", "shard").agg(F.sum("weight").alias("weight"), F.max("weight").alias("largest"))
+    # A further shard, drawn by its room, for groups whose own shards are full.
+    ends = list(accumulate(room))
+    further = own.select("group").distinct().select(
+        "group",
+        (_first_above(ends, F.pmod(F.xxhash64("group", F.lit(ends[-1])), F.lit(ends[-1]))) - 1).alias("shard"),
+        F.lit(0).cast("bigint").alias("weight"),
+        F.lit(0).cast("bigint").alias("largest"),
+    )
+    votes = own.unionByName(further).groupBy("group", "shard").agg(
+        F.sum("weight").alias("weight"), F.max("largest").alias("largest")
+    )
+    group = Window.partitionBy("group")
     free = _entry(room, F.col("shard") + 1)
-    pull = F.struct("weight", F.xxhash64("group", "shard").alias("tie"), "shard")
-    votes = bundles.groupBy("group", "shard").agg(F.sum("weight").alias("weight")).withColumn("pull", pull)
-    best = votes.where(free > 0).groupBy("group").agg(F.max("pull").alias("best"))
-    wishes = (
-        votes.join(best, "group")
-        .where(F.col("best") > F.col("pull"))
-        .select("group", "shard", F.col("best.shard").alias("target"))
+    # Room that can't take a bundle of the group is no room for it.
+    votes = (
+        votes.withColumn("size", F.sum("weight").over(group))
+        .withColumn("free", F.when(free >= F.max("largest").over(group), free).otherwise(0))
+        .withColumn("holds", F.col("weight") + F.col("free"))
     )
-    asked = bundles.drop("moved").join(wishes, ["group", "shard"], "left").withColumn(
-        "slice", F.pmod(F.xxhash64("group", "piece"), F.lit(ADMISSION_SLICES))
+    best_first = group.orderBy(
+        F.desc(F.col("holds") >= F.col("size")), F.desc("weight"), F.xxhash64("group", "shard"), "shard"
     )
-    rooms = spark.createDataFrame(list(enumerate(room)), "target int, room long")
-    queue = Window.partitionBy("target").orderBy("slice")
-    admitted = (
-        asked.where(F.col("target").isNotNull())
-        .groupBy("target", "slice")
-        .agg(F.sum("weight").alias("weight"))
-        .withColumn("queued", F.sum("weight").over(queue))
-        .join(F.broadcast(rooms), "target")
-        .where(F.col("queued") <= F.col("room"))
-        .select("target", "slice", F.lit(True).alias("moved"))
+    before = best_first.rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        votes.withColumn("held", F.coalesce(F.sum("holds").over(before), F.lit(0)))
+        .withColumn("end", F.sum("free").over(best_first.rowsBetween(Window.unboundedPreceding, 0)))
+        .where(F.col("held") < F.col("size"))
+        .groupBy("group")
+        .agg(F.array_sort(F.collect_list(F.struct("end", "shard"))).alias("homes"), F.max("end").alias("free"))
     )
-    return asked.join(admitted, ["target", "slice"], "left").select(
+
+
+def _moves(bundles: DataFrame, room: list[int]) -> DataFrame:
+    """The bundles after one round of moves."""
+    drawn = F.pmod(F.xxhash64("group", "piece"), F.col("free"))
+    target = F.element_at(F.filter("homes", lambda home: home["end"] > drawn), 1)["shard"]
+    away = ~F.exists("homes", lambda home: home["shard"] == F.col("shard"))
+    asked = bundles.join(_homes(bundles, room), "group").select(
         "group",
         "piece",
         "weight",
-        F.when(F.col("moved"), F.col("target")).otherwise(F.col("shard")).alias("shard"),
-        F.coalesce("moved", F.lit(False)).alias("moved"),
+        "shard",
+        F.when(away & (F.col("free") > 0), target).alias("target"),
+        F.pmod(F.xxhash64("group", "piece", F.lit("slice")), F.lit(ADMISSION_SLICES)).alias("slice"),
+    )
+    queue = Window.partitionBy("target").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    queued = (
+        asked.where(F.col("target").isNotNull())
+        .groupBy("target", "slice")
+        .agg(F.sum("weight").alias("asking"))
+        .withColumn("earlier", F.coalesce(F.sum("asking").over(queue), F.lit(0)))
+        .select("target", "slice", (_entry(room, F.col("target") + 1) - F.col("earlier")).alias("left"))
+    )
+    # The slice at the limit is admitted bundle by bundle, so a shard with room for one takes one.
+    within = Window.partitionBy("target", "slice").orderBy("weight", "group", "piece")
+    moved = F.coalesce(F.sum("weight").over(within.rowsBetween(Window.unboundedPreceding, 0)) <= F.col("left"), F.lit(False))
+    return (
+        asked.join(queued, ["target", "slice"], "left")
+        .withColumn("moved", moved)
+        .select("group", "piece", "weight", F.when(F.col("moved"), F.col("target")).otherwise(F.col("shard")).alias("shard"))
     )
 
 
@@ -87,18 +125,31 @@ def _gather_groups(rows: DataFrame, shares: list[int]) -> DataFrame:
     bundles = (
         pieces.join(linked, "group", "left_semi")
         .withColumn("shard", (F.col("piece") % shards).cast("int"))
-        .withColumn("moved", F.lit(True))
         .checkpoint()
     )
-    for _ in range(MAX_ROUNDS):
+    # Read from files, as the planner's size estimates multiply with every round of joins.
+    folder = f"{ensure_checkpoint_dir(rows.sparkSession)}/shards-{uuid.uuid4().hex}"
+    kept, least_parts = bundles, None
+    for number in range(MAX_ROUNDS):
         loads = {
-            r["shard"]: r for r in bundles.groupBy("shard").agg(F.sum("weight").alias("load"), F.max("moved").alias("moved")).collect()
+            r["shard"]: r
+            for r in bundles.groupBy("shard", "group")
+            .agg(F.sum("weight").alias("load"))
+            .groupBy("shard")
+            .agg(F.sum("load").alias("load"), F.count(F.lit(1)).alias("parts"))
+            .collect()
         }
-        if not any(r["moved"] for r in loads.values()):
+        # Groups lie in fewer parts after every round, or the last round was in vain.
+        parts = sum(r["parts"] for r in loads.values())
+        if least_parts is not None and parts >= least_parts:
             break
+        kept, least_parts = bundles, parts
         room = [max(0, share - (loads[s]["load"] if s in loads else 0)) for s, share in enumerate(shares)]
-        bundles = _moves(bundles, room).checkpoint()
-    return bundles.select("group", "piece", "shard")
+        if not any(room):
+            break
+        _moves(bundles, room).write.parquet(f"{folder}/{number}")
+        bundles = rows.sparkSession.read.schema(bundles.schema).parquet(f"{folder}/{number}")
+    return kept.select("group", "piece", "shard")
 
 
 def assign_shards(
