@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ordermart.llm.row_choice import keep_chosen
 from ordermart.llm.text import read_documents, single_spaced, text_or_empty
 from ordermart.session import ensure_checkpoint_dir
 
@@ -89,8 +90,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that stay, with all their columns."""
-    dropped = exact_duplicates(docs, id_col, text_col).where(F.col("doc_id") != F.col("keep_id"))
-    return docs.join(dropped.select(F.col("doc_id").alias(id_col)), id_col, "left_anti").select(docs.columns)
+    choice = exact_duplicates(docs, id_col, text_col).select("doc_id", F.col("text_sha256").alias("key"), "kept")
+    return keep_chosen(docs, choice, id_col, F.sha2(single_spaced(text_or_empty(text_col)), 256))
 
 
 def run_exact_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -27,9 +27,10 @@ from itertools import combinations, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermart.llm.row_choice import keep_chosen
 from ordermart.llm.text import read_documents, text_or_empty
 from ordermart.operators.graph import connected_components
 from ordermart.session import ensure_checkpoint_dir
@@ -66,16 +67,21 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     return int(bits.view(np.int64)[0])
 
 
-def with_fingerprint(
-    docs: DataFrame, text_col: str = "text", column: str = "fingerprint", shingle_words: int = SHINGLE_WORDS
-) -> DataFrame:
-    """``docs`` with the fingerprint of each text as a bigint column."""
+def simhash_of(text_col: str = "text", shingle_words: int = SHINGLE_WORDS) -> Column:
+    """The fingerprint of each text as a bigint."""
 
     @F.arrow_udf("bigint")
     def simhash(texts: pa.Array) -> pa.Array:
         return pa.array([fingerprint(x.as_py(), shingle_words) for x in texts.cast(pa.binary())], pa.int64())
 
-    return docs.withColumn(column, simhash(text_or_empty(text_col)))
+    return simhash(text_or_empty(text_col))
+
+
+def with_fingerprint(
+    docs: DataFrame, text_col: str = "text", column: str = "fingerprint", shingle_words: int = SHINGLE_WORDS
+) -> DataFrame:
+    """``docs`` with the fingerprint of each text as a bigint column."""
+    return docs.withColumn(column, simhash_of(text_col, shingle_words))
 
 
 def _tree(cluster: np.ndarray, max_bits: int) -> Iterator[tuple[int, int]]:
@@ -190,6 +196,11 @@ def near_duplicates(
     Repeated rows each get a row, an empty table gives none, and other columns
     of the input are ignored.
     """
+    return _clustered(docs, id_col, text_col, shingle_words, max_bits).drop("cluster")
+
+
+def _clustered(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, max_bits: int) -> DataFrame:
+    """``near_duplicates`` with a ``cluster`` that also tells components with one identifier apart."""
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.col(f"`{id_col}`").alias("doc_id"), F.col(f"`{text_col}`").alias("text"))
     marked = with_fingerprint(texts, shingle_words=shingle_words).select("doc_id", "fingerprint").checkpoint()
@@ -198,18 +209,30 @@ def near_duplicates(
     linked = connected_components(near_links(entries.select("fingerprint"), max_bits), "a", "b")
     linked = linked.join(entries, F.col("node") == F.col("fingerprint"))
     smallest = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    linked = linked.join(smallest, "component").select("fingerprint", "component_id")
+    linked = linked.join(smallest, "component").select("fingerprint", "component", "component_id")
 
     components = entries.join(linked, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("component_id", "first_id").alias("component_id")
+        "fingerprint",
+        F.coalesce("component_id", "first_id").alias("component_id"),
+        F.coalesce("component", "fingerprint").alias("cluster"),
     )
-    return marked.join(components, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return marked.join(components, "fingerprint").select("doc_id", "fingerprint", "component_id", "cluster")
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` with the smallest identifier of their component, with all their columns."""
-    dropped = near_duplicates(docs, id_col, text_col).where("doc_id != component_id")
-    return docs.join(dropped.select(F.col("doc_id").alias(id_col)), id_col, "left_anti").select(docs.columns)
+    """One row of ``docs`` for each component, that with the smallest identifier, with all its columns."""
+    found = _clustered(docs, id_col, text_col, SHINGLE_WORDS, MAX_BITS).checkpoint()
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "fingerprint")
+    first = found.groupBy("cluster").agg(F.min_by(F.struct("doc_id", "fingerprint"), order).alias("first"))
+    # Rows alike in identifier and fingerprint are one entry here, of which one row stays.
+    rows = found.groupBy("doc_id", "fingerprint", "cluster").agg(F.count(F.lit(1)).alias("rows")).join(first, "cluster")
+    is_first = F.struct("doc_id", "fingerprint").eqNullSafe(F.col("first"))
+    choice = rows.select(
+        "doc_id",
+        F.col("fingerprint").alias("key"),
+        F.explode(F.when(is_first & (F.col("rows") > 1), F.array(F.lit(True), F.lit(False))).otherwise(F.array(is_first))).alias("kept"),
+    )
+    return keep_chosen(docs, choice, id_col, simhash_of(text_col))
 
 
 def run_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
