@@ -6,11 +6,12 @@ of randomness tests: chi-squared uniformity over the encoding's alphabet, a
 runs test and a lag-one serial correlation.  The squared deviates add up to
 one score, small for random strings.
 
-How small a score must be is decided per length band, as short strings say
-little.  For every string tested, an equally long piece of the same
-document's running prose is tested too.  The share of prose among all that
-scores below a limit estimates the false discoveries there, and each band
-uses the highest limit that keeps this share under ``FALSE_SHARE``.
+How small a score must be is decided against running prose of about the same
+length: pieces of the documents' own text and of a few built-in sentences, so
+that a single document has a reference too.  The logarithms of their scores
+give every string a p-value, the chance that prose scores as low.  Strings
+are reported by the Benjamini-Hochberg rule, which keeps the expected share
+of false ones under ``FALSE_SHARE``; one clearly random string passes alone.
 
 Everything is column expressions: one pass over the texts yields the spans
 and scores, and only one limit per length band returns to the driver.
@@ -18,7 +19,11 @@ and scores, and only one limit per length band returns to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import re
+from math import log
+from statistics import NormalDist
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.llm.text import read_documents, text_or_empty
@@ -42,11 +47,23 @@ ENCODINGS = {
     "base32": ("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", "A-M"),
     "base64": ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", "a-z"),
 }
-#: Largest share of ordinary prose among the strings reported for a length band.
+#: Largest expected share of ordinary prose among the strings reported.
 FALSE_SHARE = 0.05
 #: The 0.999 quantile of the score of truly random strings (chi-squared, 3 degrees).
 LARGEST_SCORE = 16.27
 SCORE_STEPS_PER_UNIT = 4
+#: Bounds the step number of very long strings.
+MOST_STEPS = 1_000_000_000
+#: Ordinary sentences that serve as reference beside the documents' own prose.
+SENTENCES = (
+    "The ferry leaves at nine and reaches the island before noon. Most visitors walk from the harbour to the old "
+    "mill, where bread is still baked on Fridays. In 1987 the road was widened, but Mr Hill kept his garden. "
+    "Am Abend sitzen die Nachbarn vor dem Haus und reden \u00fcber das Wetter. Der Zug nach Bremen hat wieder Versp\u00e4tung. "
+    "Los domingos la familia come en la terraza y los ni\u00f1os juegan junto al r\u00edo. "
+    "Le march\u00e9 ouvre \u00e0 sept heures, et Marie y ach\u00e8te toujours des pommes."
+)
+#: Pieces of them for each length band, and the longest piece; longer prose only scores higher.
+PIECES, LONGEST_PIECE = 64, 4096
 
 
 def _matches(text: Column, pattern: str, group: int = 0) -> Column:
@@ -136,25 +153,47 @@ def _score(token: Column) -> Column:
         .when(token.rlike("^[A-Z2-7]+$"), by_encoding["base32"])
         .otherwise(by_encoding["base64"])
     )
-    largest = int(LARGEST_SCORE * SCORE_STEPS_PER_UNIT)
-    return F.least(F.floor(score * SCORE_STEPS_PER_UNIT), F.lit(largest + 1)).cast("int")
+    return F.floor(F.least(score * SCORE_STEPS_PER_UNIT, F.lit(float(MOST_STEPS)))).cast("int")
+
+
+def _sentence_pieces(band: int) -> list[tuple[int, str]]:
+    """Pieces of the built-in sentences with lengths of the band."""
+    letters = re.sub("[^A-Za-z0-9]+", "", SENTENCES)
+    lengths = [min(LONGEST_PIECE, max(20, 2**band + i * 2**band // PIECES)) for i in range(PIECES)]
+    starts = [i * len(letters) // PIECES for i in range(PIECES)]
+    return [(band, (letters * (2 + n // len(letters)))[at : at + n]) for at, n in zip(starts, lengths)]
 
 
 def _limits(found: DataFrame, false_share: float) -> dict[int, int]:
     """Highest score, in steps, that counts as random in each length band."""
-    counts = (
-        found.select(F.explode(F.concat("strings", "prose")).alias("x"))
-        .groupBy("x.band", "x.score")
-        .agg(F.count_if(F.col("x.prose")).alias("prose"), F.count_if(~F.col("x.prose")).alias("strings"))
-        .where(F.col("score") <= int(LARGEST_SCORE * SCORE_STEPS_PER_UNIT))
+    largest = int(LARGEST_SCORE * SCORE_STEPS_PER_UNIT)
+    strings = (
+        found.select(F.explode("strings").alias("x"))
+        .groupBy("x.band", F.least("x.score", F.lit(largest + 1)).alias("score"))
+        .agg(F.count(F.lit(1)).alias("n"))
+        .collect()
     )
-    up_to = Window.partitionBy("band").orderBy("score")
-    passed = (
-        counts.withColumn("prose", F.sum("prose").over(up_to) + 1)
-        .withColumn("strings", F.sum("strings").over(up_to))
-        .where(F.col("prose") <= false_share * F.col("strings"))
+    if not strings:
+        return {}
+    pieces = [piece for band in {r["band"] for r in strings} for piece in _sentence_pieces(band)]
+    built_in = found.sparkSession.createDataFrame(pieces, "band int, piece string")
+    reference = (
+        found.select(F.explode("prose").alias("x"))
+        .select("x.band", "x.score")
+        .unionByName(built_in.select("band", _score(F.col("piece")).alias("score")))
+        .groupBy("band")
+        .agg(F.avg(F.log(F.col("score") + 1.0)).alias("mean"), F.stddev(F.log(F.col("score") + 1.0)).alias("spread"))
     )
-    return {r["band"]: r["score"] for r in passed.groupBy("band").agg(F.max("score").alias("score")).collect()}
+    prose = {r["band"]: NormalDist(r["mean"], max(r["spread"], 1e-6)) for r in reference.collect()}
+    # Benjamini-Hochberg over all strings; those of one band and score share a p-value.
+    total, passed, limits, waiting = sum(r["n"] for r in strings), 0, {}, {}
+    low = [r for r in strings if r["score"] <= largest]
+    for p, band, score, n in sorted((prose[r["band"]].cdf(log(r["score"] + 1)), r["band"], r["score"], r["n"]) for r in low):
+        passed += n
+        waiting[band] = max(score, waiting.get(band, score))
+        if p <= false_share * passed / total:
+            limits = dict(waiting)
+    return limits
 
 
 def _count(kind: str) -> Column:
