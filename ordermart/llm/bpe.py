@@ -22,7 +22,6 @@ import re
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -39,8 +38,8 @@ WORDS = re.compile(r"'(?:[stmd]|re|ve|ll)| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+
 #: A character whose class Python and the tokenizer library may see differently;
 #: the library itself splits texts with such characters.
 UNSETTLED = re.compile(r"[^\x00-\x1b\x20-\xb1\xb4-\xb8\xba\xbb\xbf-৳ -⁯─-❵㋀-ꛥ가-힠]")
-#: Words whose tokens a task keeps.
-KEPT_WORDS = 400_000
+#: Words whose tokens a task keeps, and pairs of tokens it remembers to stay apart or not.
+KEPT_WORDS, KEPT_PAIRS = 150_000, 200_000
 #: Characters of text that are encoded together.
 BLOCK_CHARS = 1 << 20
 
@@ -56,21 +55,34 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+def _spelled(content: dict) -> dict[str, bytes]:
+    """The bytes of each token that a vocabulary file spells in letters."""
+    letters = _byte_letters()
+    return {token: bytes(letters[c] for c in token) for token in content["model"]["vocab"]}
+
+
+@lru_cache(maxsize=2)
+def token_bytes(path: str) -> pa.Array:
+    """The bytes of each token by id: all that decoding needs, read once in each Python process."""
+    with open(path, encoding="utf-8") as file:
+        content = json.load(file)
+    spelled = _spelled(content)
+    by_id = {i: spelled[token] for token, i in content["model"]["vocab"].items()}
+    by_id |= {t["id"]: t["content"].encode() for t in content["added_tokens"]}
+    return pa.array([by_id.get(i, b"") for i in range(max(by_id) + 1)], pa.binary())
+
+
 class Vocabulary:
     """A byte-level BPE vocabulary file of the tokenizers library."""
 
     def __init__(self, path: str) -> None:
         with open(path, encoding="utf-8") as file:
             content = json.load(file)
-        letters = _byte_letters()
-        spelled = {token: bytes(letters[c] for c in token) for token in content["model"]["vocab"]}
+        spelled = _spelled(content)
         self.ids = {spelled[token]: i for token, i in content["model"]["vocab"].items()}
         self.longest = max(map(len, self.ids))
         self.added = {t["content"]: t["id"] for t in content["added_tokens"]}
         self.ids = {token: i for token, i in self.ids.items() if i not in self.added.values()}
-        self.bytes = [b""] * (max([*self.ids.values(), *self.added.values()]) + 1)
-        for token, i in chain(self.ids.items(), ((t.encode(), i) for t, i in self.added.items())):
-            self.bytes[i] = token
         self.special = re.compile("|".join(map(re.escape, self.added))) if self.added else None
 
         #: Rank of the merge of two tokens, and the two tokens merged into one.
@@ -163,23 +175,18 @@ class Vocabulary:
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The token ids of each text."""
         split = [self._split(text) for text in texts]
+        words = set().union(*split)
         if len(self._kept) > KEPT_WORDS:
-            self._kept = {}
+            # The words of one block include most of the frequent ones.
+            self._kept = {word: self._kept[word] for word in words & self._kept.keys()}
+        if len(self._follows) > KEPT_PAIRS:
+            self._follows.clear()
         kept = self._kept
         for text, i in self.added.items():
             kept[text] = array("i", [i]).tobytes()
-        for word, tokens in self.encode_words(set().union(*split) - kept.keys()):
+        for word, tokens in self.encode_words(words - kept.keys()):
             kept[word] = array("i", tokens).tobytes()
-        return [np.frombuffer(b"".join(map(kept.__getitem__, words)), np.int32) for words in split]
-
-    def decode(self, tokens: pa.ListArray) -> pa.Array:
-        """The text of each list of ids; bytes that are no UTF-8 become replacement characters."""
-        spelled = pa.ListArray.from_arrays(tokens.offsets, pa.array(self.bytes).take(tokens.values))
-        texts = pc.binary_join(spelled, b"")
-        try:
-            return texts.cast(pa.string())
-        except pa.ArrowInvalid:
-            return pa.array([text.decode("utf-8", "replace") for text in texts.to_pylist()], pa.string())
+        return [np.frombuffer(b"".join(map(kept.__getitem__, parts)), np.int32) for parts in split]
 
 
 @lru_cache(maxsize=2)
@@ -188,6 +195,15 @@ def load_vocabulary(path: str) -> Vocabulary:
     return Vocabulary(path)
 
 
+def decode(tokens: pa.ListArray, spelled: pa.Array) -> pa.Array:
+    """The text of each list of ids; bytes that are no UTF-8 become replacement characters."""
+    texts = pc.binary_join(pa.ListArray.from_arrays(tokens.offsets, spelled.take(tokens.values)), b"")
+    try:
+        return texts.cast(pa.string())
+    except pa.ArrowInvalid:
+        return pa.array([text.decode("utf-8", "replace") for text in texts.to_pylist()], pa.string())
+
+
 def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -232,11 +248,11 @@ def with_text(
     path = vocabulary or default_vocabulary()
 
     @F.arrow_udf("string")
-    def decode(tokens: pa.Array) -> pa.Array:
-        texts = load_vocabulary(path).decode(tokens.fill_null([]))
+    def text_of(tokens: pa.Array) -> pa.Array:
+        texts = decode(tokens.fill_null([]), token_bytes(path))
         return pc.if_else(tokens.is_valid(), texts, None)
 
-    return docs.withColumn(column, decode(F.col(f"`{token_col}`")))
+    return docs.withColumn(column, text_of(F.col(f"`{token_col}`")))
 
 
 def run_encode_documents(spark: SparkSession, source_dir: str) -> DataFrame:
