@@ -42,15 +42,18 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, source_dir: str) -
 
 
 def encode(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Token ids of each document, and whether they decode to its very text."""
-    encoded = with_text(with_tokens(docs.select("doc_id", "lang", "source", "text")))
-    return encoded.select(
-        "doc_id",
-        "lang",
-        "source",
+    """Token ids of each document, and whether they decode to its very text.
+
+    Only a digest of the text goes on to decoding, so no task holds texts twice.
+    """
+    carried = [c for c in ("doc_id", "lang", "source") if c in docs.columns]
+    tokens = with_tokens(docs.select(*carried, "text"))
+    digested = tokens.select(*carried, "token_ids", F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256"))
+    return with_text(digested).select(
+        *carried,
         "token_ids",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
-        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("decodes_exactly"),
+        (F.sha2("decoded", 256) == F.col("text_sha256")).alias("decodes_exactly"),
     )
 
 
