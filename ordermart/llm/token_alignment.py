@@ -38,6 +38,9 @@ from ordermart.session import ensure_checkpoint_dir
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Bytes of text that are aligned together.
 BLOCK_BYTES = 1 << 19
+#: Pairs whose counts are sent to every task.  Any other pair is in fewer rows than
+#: one in so many of all pairs of all rows.
+FREQUENT_PAIRS = 100_000
 #: Signs after a token in a listed group: within a side, between the sides, between groups, at the end.
 SEPARATORS = (",", "|", ";", "")
 
@@ -199,8 +202,8 @@ def with_pair_counts(aligned: DataFrame) -> DataFrame:
 
     A pair's count is the number of rows that hold it.  ``n_best`` counts the
     links whose pair no other of the same A token exceeds, and ``count_sum``
-    adds up the counts of all links.  The counts are read back from files, so
-    Spark knows their size and broadcasts them only while they are small.
+    adds up the counts of all links.  Most links are of a few frequent pairs,
+    whose counts every task gets; only the other links are shuffled to theirs.
     """
     spark = aligned.sparkSession
     folder = f"{ensure_checkpoint_dir(spark)}/alignment-{uuid.uuid4().hex}"
@@ -210,17 +213,20 @@ def with_pair_counts(aligned: DataFrame) -> DataFrame:
     counts = rows.select(F.explode("pairs").alias("pair")).groupBy("pair").agg(F.count(F.lit(1)).alias("rows_with"))
     highest = F.max("rows_with").over(Window.partitionBy(F.shiftright("pair", 20)))
     counts.select("pair", "rows_with", (F.col("rows_with") == highest).alias("best")).write.parquet(f"{folder}/pairs")
+    counts = spark.read.parquet(f"{folder}/pairs")
+    frequent = F.broadcast(counts.orderBy(F.desc("rows_with"), "pair").limit(FREQUENT_PAIRS).checkpoint())
 
-    links = rows.select("row", F.explode(F.arrays_zip("pairs", "pair_links")).alias("link"))
-    sums = (
-        links.select("row", F.col("link.pairs").alias("pair"), F.col("link.pair_links").alias("links"))
-        .join(spark.read.parquet(f"{folder}/pairs"), "pair")
-        .groupBy("row")
-        .agg(
+    links = rows.select("row", F.explode(F.arrays_zip("pairs", "pair_links")).alias("link")).select(
+        "row", F.col("link.pairs").alias("pair"), F.col("link.pair_links").alias("links")
+    )
+    sums = None
+    for counted in (links.join(frequent, "pair"), links.join(frequent, "pair", "left_anti").join(counts, "pair")):
+        part = counted.groupBy("row").agg(
             F.sum(F.when(F.col("best"), F.col("links")).otherwise(0)).alias("n_best"),
             F.sum(F.col("rows_with") * F.col("links")).alias("count_sum"),
         )
-    )
+        sums = part if sums is None else sums.unionByName(part)
+    sums = sums.groupBy("row").agg(F.sum("n_best").alias("n_best"), F.sum("count_sum").alias("count_sum"))
     return rows.join(sums, "row", "left").select(
         *aligned.columns, *[F.coalesce(c, F.lit(0)).alias(c) for c in ("n_best", "count_sum")]
     )

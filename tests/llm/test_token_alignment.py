@@ -92,6 +92,7 @@ def aligned(table):
 @pytest.mark.parametrize("block", [1 << 19, 1])
 def test_odd_texts_match_all_pairs(spark, tokenizers, monkeypatch, block):
     monkeypatch.setattr(token_alignment, "BLOCK_BYTES", block)
+    monkeypatch.setattr(token_alignment, "FREQUENT_PAIRS", 5)
     ids = [*range(len(TEXTS) - 2), None, None]
     table = spark.createDataFrame([(i, text, "x", "y") for i, text in zip(ids, TEXTS)], SCHEMA)
     assert aligned(table) == sorted(((i, *row) for i, row in zip(ids, expected(TEXTS, tokenizers))), key=str)
