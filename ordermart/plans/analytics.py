@@ -23,9 +23,7 @@ from pyspark.sql import types as T
 from ordermart.functions import expressions as E
 from ordermart.operators.ranking import competition_rank, top_k_within
 from ordermart.plans import marts
-from ordermart.plans.intermediate import INT_ORDER_ITEMS_SQL
 from ordermart.plans.layers import Layers
-from ordermart.plans.marts import DIM_CUSTOMERS_SQL, FCT_ORDERS_SQL
 from ordermart.plans.quality import MARKET_SEGMENTS
 from ordermart.sources.reader import Sources
 
@@ -708,15 +706,12 @@ def run_mart_reconciliation(spark: SparkSession, source_dir: str, as_of=None) ->
     return mart_reconciliation(layers.fct_orders, layers.dim_customers)
 
 
-# -- reference SQL (DuckDB dialect) over the raw tables ------------------------
+# -- reference SQL (DuckDB dialect) over the raw tables and the models ---------
 
-WITH_FCT = "WITH fct_orders AS (" + FCT_ORDERS_SQL + ")"
-WITH_ITEMS = "WITH int_order_items AS (" + INT_ORDER_ITEMS_SQL + ")"
-WITH_DIM = "WITH dim_customers AS (" + DIM_CUSTOMERS_SQL + ")"
 CUSTOMER_NATION_CTE = """
 cn AS (SELECT c_custkey, min(c_nationkey) AS nation_key FROM accounts GROUP BY c_custkey)"""
 
-REVENUE_BY_NATION_SQL = WITH_FCT + "," + CUSTOMER_NATION_CTE + """
+REVENUE_BY_NATION_SQL = "WITH " + CUSTOMER_NATION_CTE + """
 SELECT r.r_name AS region_name, n.n_name AS nation_name, count(*) AS orders,
        CAST(sum(f.net_revenue) AS DECIMAL(38, 4)) AS net_revenue,
        count(DISTINCT f.customer_key) AS customers
@@ -726,7 +721,7 @@ LEFT JOIN region_codes r ON n.n_regionkey = r.r_regionkey
 GROUP BY ALL
 """
 
-TRADE_FLOWS_SQL = WITH_ITEMS + "," + CUSTOMER_NATION_CTE + """,
+TRADE_FLOWS_SQL = "WITH " + CUSTOMER_NATION_CTE + """,
 pn AS (SELECT s_suppkey, min(s_nationkey) AS nation_key FROM providers GROUP BY s_suppkey)
 SELECT np.n_name AS provider_nation, nc.n_name AS customer_nation, count(*) AS lines,
        CAST(sum(i.net_item_price) AS DECIMAL(36, 4)) AS net_revenue
@@ -736,8 +731,8 @@ LEFT JOIN cn ON i.customer_key = cn.c_custkey LEFT JOIN nation_codes nc ON cn.na
 GROUP BY ALL
 """
 
-PROVIDER_SHIPPING_PERFORMANCE_SQL = WITH_ITEMS + """,
-names AS (SELECT s_suppkey, min(s_name) AS provider_name FROM providers GROUP BY s_suppkey),
+PROVIDER_SHIPPING_PERFORMANCE_SQL = """
+WITH names AS (SELECT s_suppkey, min(s_name) AS provider_name FROM providers GROUP BY s_suppkey),
 agg AS (
   SELECT supplier_key, count(*) AS lines,
          count(*) FILTER (WHERE shipping_performance = 'on_time') AS on_time,
@@ -750,8 +745,8 @@ SELECT a.supplier_key, n.provider_name, a.lines, a.on_time, a.slightly_late, a.l
 FROM agg a LEFT JOIN names n ON a.supplier_key = n.s_suppkey
 """
 
-PART_TYPE_REVENUE_SQL = WITH_ITEMS + """,
-types AS (SELECT p_partkey, min(p_type) AS part_type FROM part_catalog GROUP BY p_partkey)
+PART_TYPE_REVENUE_SQL = """
+WITH types AS (SELECT p_partkey, min(p_type) AS part_type FROM part_catalog GROUP BY p_partkey)
 SELECT t.part_type, count(*) AS lines, CAST(sum(i.quantity) AS DECIMAL(22, 2)) AS total_quantity,
        CAST(sum(i.net_item_price) AS DECIMAL(36, 4)) AS net_revenue
 FROM int_order_items i LEFT JOIN types t ON i.part_key = t.p_partkey GROUP BY t.part_type
@@ -776,7 +771,7 @@ SELECT p.part_key, p.providers, p.lines, p.total_quantity, t.supplier_key AS top
 FROM parts p LEFT JOIN top t ON t.part_key = p.part_key
 """
 
-SHIP_MODE_PERFORMANCE_SQL = WITH_ITEMS + """
+SHIP_MODE_PERFORMANCE_SQL = """
 SELECT upper(trim(ship_mode, ' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12))) AS ship_mode,
        count(*) AS lines, avg(days_to_ship_vs_commit) AS avg_delay_days,
        count(*) FILTER (WHERE shipping_performance = 'late') AS late_lines,
@@ -784,13 +779,13 @@ SELECT upper(trim(ship_mode, ' ' || chr(9) || chr(10) || chr(13) || chr(11) || c
 FROM int_order_items GROUP BY 1
 """
 
-MONTHLY_RETURN_RATE_SQL = WITH_ITEMS + """
+MONTHLY_RETURN_RATE_SQL = """
 SELECT order_month, count(*) AS lines, count(*) FILTER (WHERE return_flag = 'R') AS returned_lines,
        count(*) FILTER (WHERE return_flag = 'R') / count(*) AS return_rate
 FROM int_order_items GROUP BY order_month
 """
 
-TOP_CUSTOMERS_BY_SEGMENT_SQL = WITH_DIM + """
+TOP_CUSTOMERS_BY_SEGMENT_SQL = """
 SELECT * FROM (
   SELECT market_segment,
          CAST(row_number() OVER (PARTITION BY market_segment
@@ -813,7 +808,7 @@ FROM act JOIN coh USING (c) JOIN sizes s ON s.cohort_month = coh.cohort_month
 GROUP BY coh.cohort_month, months_since, s.cohort_size
 """
 
-CUMULATIVE_MONTHLY_REVENUE_SQL = WITH_FCT + """
+CUMULATIVE_MONTHLY_REVENUE_SQL = """
 SELECT order_month, orders, monthly_revenue,
        CAST(sum(monthly_revenue) OVER (ORDER BY order_month) AS DECIMAL(38, 4)) AS running_revenue
 FROM (SELECT order_month, count(*) AS orders, CAST(sum(net_revenue) AS DECIMAL(38, 4)) AS monthly_revenue
@@ -821,12 +816,12 @@ FROM (SELECT order_month, count(*) AS orders, CAST(sum(net_revenue) AS DECIMAL(3
 ORDER BY order_month
 """
 
-ORDER_SIZE_DISTRIBUTION_SQL = WITH_FCT + """
+ORDER_SIZE_DISTRIBUTION_SQL = """
 SELECT num_line_items, count(*) AS orders, count(*) / sum(count(*)) OVER () AS share
 FROM fct_orders GROUP BY num_line_items
 """
 
-DISCOUNT_BAND_REVENUE_SQL = WITH_ITEMS + """
+DISCOUNT_BAND_REVENUE_SQL = """
 SELECT discount_percentage, count(*) AS lines,
        CAST(sum(extended_price) AS DECIMAL(22, 2)) AS gross_revenue,
        CAST(sum(discount_amount) AS DECIMAL(26, 2)) AS total_discount,
@@ -834,7 +829,7 @@ SELECT discount_percentage, count(*) AS lines,
 FROM int_order_items GROUP BY discount_percentage
 """
 
-PRIORITY_SHIPPING_SQL = WITH_ITEMS + """
+PRIORITY_SHIPPING_SQL = """
 SELECT upper(trim(order_priority, ' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)))
            AS order_priority,
        count(*) AS lines,
@@ -843,8 +838,8 @@ SELECT upper(trim(order_priority, ' ' || chr(9) || chr(10) || chr(13) || chr(11)
 FROM int_order_items GROUP BY 1
 """
 
-SEGMENT_YEAR_GROWTH_SQL = WITH_FCT + """,
-y AS (SELECT market_segment, order_year, CAST(sum(net_revenue) AS DECIMAL(38, 4)) AS net_revenue
+SEGMENT_YEAR_GROWTH_SQL = """
+WITH y AS (SELECT market_segment, order_year, CAST(sum(net_revenue) AS DECIMAL(38, 4)) AS net_revenue
       FROM fct_orders WHERE order_year IS NOT NULL GROUP BY ALL)
 SELECT a.market_segment, a.order_year, a.net_revenue, b.net_revenue AS prev_year_revenue,
        (CAST(a.net_revenue AS DOUBLE) - CAST(b.net_revenue AS DOUBLE))
@@ -861,7 +856,7 @@ FROM (SELECT CAST(year(o_orderdate) AS INTEGER) AS order_year, o_clerk AS clerk_
       FROM order_headers WHERE o_orderdate IS NOT NULL GROUP BY ALL)
 """
 
-TOP_PARTS_BY_YEAR_SQL = WITH_ITEMS + """
+TOP_PARTS_BY_YEAR_SQL = """
 SELECT order_year, rank, part_key, total_quantity, lines FROM (
   SELECT order_year, part_key, total_quantity, lines,
          CAST(row_number() OVER (PARTITION BY order_year ORDER BY total_quantity DESC, part_key)
@@ -880,17 +875,15 @@ FROM order_lines l JOIN order_headers o ON l.l_orderkey = o.o_orderkey
 GROUP BY 1
 """
 
-BALANCE_VALUE_MATRIX_SQL = WITH_DIM + """
+BALANCE_VALUE_MATRIX_SQL = """
 SELECT balance_tier, customer_value_tier, count(*) AS customers,
        CAST(sum(lifetime_revenue) AS DECIMAL(32, 2)) AS total_lifetime_revenue
 FROM dim_customers GROUP BY ALL
 """
 
 CUSTOMER_NATION_PERCENTILE_SQL = """
-WITH cos AS (SELECT o_custkey, sum(o_totalprice) AS rev FROM order_headers GROUP BY o_custkey),
-d AS (SELECT c.c_custkey AS customer_key, c.c_nationkey AS nation_key,
-             CAST(coalesce(cos.rev, 0) AS DECIMAL(22, 2)) AS lifetime_revenue
-      FROM accounts c LEFT JOIN cos ON c.c_custkey = cos.o_custkey)
+WITH d AS (SELECT customer_key, c_nationkey AS nation_key, lifetime_revenue
+      FROM dim_customers JOIN (SELECT DISTINCT c_custkey, c_nationkey FROM accounts) ON c_custkey = customer_key)
 SELECT customer_key, nation_key, lifetime_revenue,
        CAST(rank() OVER (PARTITION BY nation_key ORDER BY lifetime_revenue DESC) AS INTEGER) AS revenue_rank,
        CASE WHEN count(*) OVER (PARTITION BY nation_key) = 1 THEN 0.0
@@ -925,7 +918,7 @@ SELECT *, CASE WHEN cumulative_revenue = 0 THEN 'no_orders' WHEN cumulative_reve
 FROM c
 """
 
-SEGMENT_MONTH_PIVOT_SQL = WITH_FCT + """
+SEGMENT_MONTH_PIVOT_SQL = """
 SELECT order_month,
        CAST(sum(net_revenue) FILTER (WHERE market_segment = 'AUTOMOBILE') AS DECIMAL(38, 4)) AS automobile,
        CAST(sum(net_revenue) FILTER (WHERE market_segment = 'BUILDING') AS DECIMAL(38, 4)) AS building,
@@ -937,8 +930,8 @@ SELECT order_month,
 FROM fct_orders WHERE order_month IS NOT NULL GROUP BY order_month
 """
 
-MART_RECONCILIATION_SQL = WITH_FCT + ", dim_customers AS (" + DIM_CUSTOMERS_SQL + """),
-d AS (SELECT customer_key, count(*) AS dim_rows, max(lifetime_revenue) AS lifetime_revenue
+MART_RECONCILIATION_SQL = """
+WITH d AS (SELECT customer_key, count(*) AS dim_rows, max(lifetime_revenue) AS lifetime_revenue
       FROM dim_customers GROUP BY customer_key),
 f AS (SELECT customer_key, count(*) AS fact_orders, sum(net_revenue) AS fact_net_revenue
       FROM fct_orders WHERE customer_key IS NOT NULL GROUP BY customer_key)
@@ -948,8 +941,8 @@ SELECT d.customer_key, d.dim_rows, d.lifetime_revenue, coalesce(f.fact_orders, 0
 FROM d LEFT JOIN f ON d.customer_key = f.customer_key
 """
 
-HEAVY_HITTER_PROVIDERS_SQL = WITH_ITEMS + """,
-per_provider AS (SELECT supplier_key, count(*) AS lines FROM int_order_items GROUP BY supplier_key),
+HEAVY_HITTER_PROVIDERS_SQL = """
+WITH per_provider AS (SELECT supplier_key, count(*) AS lines FROM int_order_items GROUP BY supplier_key),
 total AS (SELECT sum(lines) AS n FROM per_provider)
 SELECT p.supplier_key, CAST(p.lines AS DOUBLE) AS approx_lines, p.lines / t.n AS share
 FROM per_provider p, total t WHERE p.lines >= 0.01::DOUBLE * t.n

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from ordermart.operators import curation as C
 from ordermart.operators.profile import code_variants, column_profile
 from ordermart.plans.layers import Layers
-from ordermart.plans.marts import FCT_ORDERS_SQL
 from ordermart.session import ensure_checkpoint_dir, new_run_id
 from ordermart.sources.reader import Sources
 from ordermart.sources.schemas import SOURCE_SCHEMAS
@@ -341,12 +340,6 @@ SELECT * EXCLUDE (rn) FROM (
 ) WHERE rn = 1
 """
 
-FCT_ORDERS_DEDUPLICATED_SQL = (
-    "WITH order_lines AS (" + DEDUPE_ORDER_LINES_SQL + "), order_headers AS ("
-    + DEDUPE_ORDER_HEADERS_SQL + "), accounts AS (" + CURRENT_ACCOUNTS_SQL + ")\n"
-    + "SELECT * FROM (" + FCT_ORDERS_SQL + ")"
-)
-
 QUARANTINE_ORDER_LINES_SQL = """
 SELECT l.*, CASE
   WHEN l_orderkey IS NULL OR l_linenumber IS NULL THEN 'missing_key'

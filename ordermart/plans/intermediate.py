@@ -76,22 +76,3 @@ def int_order_items(stg_lines: DataFrame, stg_orders: DataFrame) -> DataFrame:
     joined = lines.join(order_attributes(stg_orders), "order_key", "inner")
     return joined.select(*INT_ORDER_ITEMS_COLUMNS)
 
-
-# Reference SQL (DuckDB dialect) of the joined line grain.
-INT_ORDER_ITEMS_SQL = """
-SELECT md5(concat_ws('-', ifnull(l_orderkey::VARCHAR, '_dbt_utils_surrogate_key_null_'),
-                     ifnull(l_linenumber::VARCHAR, '_dbt_utils_surrogate_key_null_'))) AS order_item_key,
-       l_orderkey AS order_key, l_partkey AS part_key, l_suppkey AS supplier_key, l_linenumber AS line_number,
-       o_custkey AS customer_key, o_orderstatus AS order_status, o_orderdate AS order_date,
-       CAST(o_orderdate - (day(o_orderdate) - 1)::INTEGER AS DATE) AS order_month,
-       year(o_orderdate)::INTEGER AS order_year, o_orderpriority AS order_priority,
-       l_quantity AS quantity, l_extendedprice AS extended_price, l_discount AS discount_percentage,
-       l_tax AS tax_rate, l_returnflag AS return_flag, l_shipdate AS ship_date, l_shipmode AS ship_mode,
-       (l_shipdate - l_commitdate)::INTEGER AS days_to_ship_vs_commit,
-       (-l_extendedprice * l_discount)::DECIMAL(16, 2) AS discount_amount,
-       (l_extendedprice - l_extendedprice * l_discount)::DECIMAL(26, 4) AS net_item_price,
-       ((l_extendedprice - l_extendedprice * l_discount) * (1 + l_tax))::DECIMAL(38, 6) AS gross_item_price,
-       CASE WHEN l_commitdate IS NULL OR l_shipdate IS NULL OR l_shipdate > l_commitdate + 3 THEN 'late'
-            WHEN l_shipdate > l_commitdate THEN 'slightly_late' ELSE 'on_time' END AS shipping_performance
-FROM order_lines, order_headers WHERE o_orderkey = l_orderkey
-"""

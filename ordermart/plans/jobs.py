@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.plans import quality, reports
-from ordermart.plans.layers import LAYER_OF, LAYERS, VIEW_NAMES, Layers
+from ordermart.plans.layers import LAYER_OF, LAYERS, MART_NAMES, VIEW_NAMES, Layers, stored_marts, write_marts
 from ordermart.session import new_run_id, storage_path
 from ordermart.sources.reader import Sources
 from ordermart.sources.schemas import COLUMN_DESCRIPTIONS, SOURCE_SCHEMAS
@@ -19,13 +19,10 @@ from ordermart.sources.tables import (
     MARTS_DATABASE,
     point_table,
     publish,
+    published_table,
     register_view,
-    write_version,
 )
 
-MART_NAMES = ["fct_orders", "dim_customers"]
-CLUSTER_KEYS = {"fct_orders": "order_date"}
-
 
 def _row_counts(frames: dict[str, DataFrame]) -> dict[str, int]:
     """Row count of each frame, computed in one job."""
@@ -41,17 +38,7 @@ def _row_counts(frames: dict[str, DataFrame]) -> dict[str, int]:
     return {row.table_name: row.row_count for row in union.collect()}
 
 
-def write_marts(layers: Layers, run_id: str) -> dict[str, str]:
-    """Write unpublished versions of both marts; return their folders."""
-    paths = {}
-    for name in MART_NAMES:
-        paths[name] = write_version(
-            layers.model(name), MARTS_DATABASE, name, run_id, clustered_by=CLUSTER_KEYS.get(name)
-        )
-    return paths
-
-
-def daily_refresh(spark: SparkSession, layers: Layers) -> DataFrame:
+def daily_refresh(spark: SparkSession, layers: Layers, source: str = "") -> DataFrame:
     """Rebuild both marts, check the written rows, publish only if all checks pass.
 
     Both marts are written before either is checked, because the fact's
@@ -69,7 +56,7 @@ def daily_refresh(spark: SparkSession, layers: Layers) -> DataFrame:
             failed[row.table_name] += 1
     ok = all(value == 0 for value in failed.values())
     if ok:
-        publish(spark, MARTS_DATABASE, paths)
+        publish(spark, MARTS_DATABASE, paths, source)
     status = "published" if ok else "rejected"
     return spark.createDataFrame(
         [(name, counts[name], failed[name], status) for name in MART_NAMES],
@@ -79,7 +66,7 @@ def daily_refresh(spark: SparkSession, layers: Layers) -> DataFrame:
 
 def run_daily_refresh(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
     """Daily entry point over the raw tables in ``source_dir``."""
-    return daily_refresh(spark, Layers.from_folder(spark, source_dir, as_of))
+    return daily_refresh(spark, Layers.from_folder(spark, source_dir, as_of), source_dir)
 
 
 def source_gated_build(
@@ -108,7 +95,7 @@ def source_gated_build(
     marts = [name for name in models if LAYER_OF[name] == "marts"]
     if marts:
         paths = write_marts(layers, new_run_id())
-        publish(spark, MARTS_DATABASE, paths)
+        publish(spark, MARTS_DATABASE, paths, sources.source_dir)
         for name in marts:
             built[name] = spark.table(f"{MARTS_DATABASE}.{name}")
     counts = _row_counts(built)
@@ -183,7 +170,7 @@ def publish_reports(spark: SparkSession, output_dir: str | None = None) -> DataF
     run_id = new_run_id()
     written = {}
     for name, (mart, build) in reports.REPORTS.items():
-        df = build(spark.table(f"{MARTS_DATABASE}.{mart}"))
+        df = build(published_table(spark, MARTS_DATABASE, mart))
         path = f"{output_dir.rstrip('/')}/{name}/run={run_id}"
         # Each report has one row per segment, month or tier, so one ordered
         # file keeps its sort order for any reader.
@@ -200,7 +187,6 @@ def publish_reports(spark: SparkSession, output_dir: str | None = None) -> DataF
 def run_publish_reports(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, as_of=None
 ) -> DataFrame:
-    """Store both marts from ``source_dir``, then write the reports from them."""
-    layers = Layers.from_folder(spark, source_dir, as_of)
-    publish(spark, MARTS_DATABASE, write_marts(layers, new_run_id()))
+    """Write the reports from the stored marts of ``source_dir``; both are built only where missing."""
+    stored_marts(spark, source_dir, as_of)
     return publish_reports(spark, output_dir)

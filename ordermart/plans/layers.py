@@ -19,8 +19,17 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.plans import intermediate, marts, staging
+from ordermart.session import new_run_id
 from ordermart.sources.reader import Sources
-from ordermart.sources.tables import MARTS_DATABASE, materialize_table, register_view
+from ordermart.sources.tables import (
+    MARTS_DATABASE,
+    materialize_table,
+    publish,
+    published_table,
+    register_view,
+    release,
+    write_version,
+)
 
 VIEW_NAMES = {
     "stg_orders": "stg_tpch_orders",
@@ -109,6 +118,27 @@ class Layers:
             register_view(self.model(name), VIEW_NAMES[name])
 
 
+MART_NAMES = ["fct_orders", "dim_customers"]
+CLUSTER_KEYS = {"fct_orders": "order_date"}
+
+
+def write_marts(layers: Layers, run_id: str, database: str = MARTS_DATABASE) -> dict[str, str]:
+    """Write unpublished versions of both marts; return their folders."""
+    return {
+        name: write_version(layers.model(name), database, name, run_id, clustered_by=CLUSTER_KEYS.get(name))
+        for name in MART_NAMES
+    }
+
+
+def stored_marts(spark: SparkSession, source_dir: str, as_of=None) -> dict[str, DataFrame]:
+    """Both marts of ``source_dir`` as they are stored; they are built first only where they are missing."""
+    stored = release(spark, MARTS_DATABASE)
+    if any(name not in stored or stored[name].source != source_dir for name in MART_NAMES):
+        paths = write_marts(Layers.from_folder(spark, source_dir, as_of), new_run_id())
+        publish(spark, MARTS_DATABASE, paths, source_dir)
+    return {name: published_table(spark, MARTS_DATABASE, name) for name in MART_NAMES}
+
+
 def run_stg_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Expose the staged order headers as the view ``stg_tpch_orders``."""
     return register_view(Layers.from_folder(spark, source_dir).stg_orders, VIEW_NAMES["stg_orders"])
@@ -136,11 +166,11 @@ def run_fct_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the order fact and store it as ``marts.fct_orders``, laid out by date."""
     layers = Layers.from_folder(spark, source_dir)
     return materialize_table(
-        layers.fct_orders, "fct_orders", MARTS_DATABASE, clustered_by="order_date"
+        layers.fct_orders, "fct_orders", MARTS_DATABASE, clustered_by="order_date", source=source_dir
     )
 
 
 def run_dim_customers(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
     """Build the customer dimension and store it as ``marts.dim_customers``."""
     layers = Layers.from_folder(spark, source_dir, as_of)
-    return materialize_table(layers.dim_customers, "dim_customers", MARTS_DATABASE)
+    return materialize_table(layers.dim_customers, "dim_customers", MARTS_DATABASE, source=source_dir)

@@ -20,10 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.operators import checks
-from ordermart.plans.layers import Layers
-from ordermart.plans.marts import DIM_CUSTOMERS_SQL, FCT_ORDERS_SQL
+from ordermart.plans.layers import stored_marts
 from ordermart.sources.reader import Sources
-from ordermart.sources.tables import MARTS_DATABASE, materialize_table
 
 @dataclass(frozen=True)
 class Check:
@@ -251,11 +249,9 @@ def run_source_quality_report(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def run_mart_quality_report(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    """Store both marts, then run the 13 mart checks on the stored tables."""
-    built = Layers.from_folder(spark, source_dir, as_of)
-    fct = materialize_table(built.fct_orders, "fct_orders", MARTS_DATABASE, "order_date")
-    dim = materialize_table(built.dim_customers, "dim_customers", MARTS_DATABASE)
-    return mart_quality_report(fct, dim)
+    """Run the 13 mart checks on the stored marts of ``source_dir``; both are built only where missing."""
+    stored = stored_marts(spark, source_dir, as_of)
+    return mart_quality_report(stored["fct_orders"], stored["dim_customers"])
 
 
 # Reference SQL (DuckDB dialect) of the source checks over the raw tables.
@@ -340,10 +336,8 @@ FROM f
 
 # Reference SQL (DuckDB dialect) of the mart checks, over marts rebuilt from
 # the raw tables by their own reference SQL.
-MART_QUALITY_REPORT_SQL = f"""
-WITH fct_orders AS ({FCT_ORDERS_SQL}),
-dim_customers AS ({DIM_CUSTOMERS_SQL}),
-f AS (
+MART_QUALITY_REPORT_SQL = """
+WITH f AS (
   SELECT 'fct_orders' AS table_name, 'order_key' AS column_name, 'unique' AS check_name,
          (SELECT count(*) FROM (SELECT order_key FROM fct_orders WHERE order_key IS NOT NULL
                                 GROUP BY order_key HAVING count(*) > 1)) AS failures

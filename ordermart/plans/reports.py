@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordermart.plans.layers import Layers
-from ordermart.plans.marts import DIM_CUSTOMERS_SQL, FCT_ORDERS_SQL
 
 
 def revenue_by_segment(fct: DataFrame) -> DataFrame:
@@ -100,24 +99,21 @@ def run_value_tier_distribution(spark: SparkSession, source_dir: str, as_of=None
     return value_tier_distribution(Layers.from_folder(spark, source_dir, as_of).dim_customers)
 
 
-# Reference SQL (DuckDB dialect) of the reports over the raw tables; each
-# starts from the mart's own reference SQL.
-WITH_FCT_ORDERS = "WITH fct_orders AS (" + FCT_ORDERS_SQL + ")\n"
-WITH_DIM_CUSTOMERS = "WITH dim_customers AS (" + DIM_CUSTOMERS_SQL + ")\n"
+# Reference SQL (DuckDB dialect) of the reports over the marts.
 
-REVENUE_BY_SEGMENT_SQL = WITH_FCT_ORDERS + """
+REVENUE_BY_SEGMENT_SQL = """
 SELECT market_segment, count(*) AS total_orders,
        CAST(sum(net_revenue) AS DECIMAL(38, 4)) AS total_net_revenue,
        CAST(avg(order_discount_pct) AS DECIMAL(37, 6)) AS avg_discount_pct
 FROM fct_orders GROUP BY market_segment ORDER BY total_orders DESC
 """
 
-MONTHLY_REVENUE_SQL = WITH_FCT_ORDERS + """
+MONTHLY_REVENUE_SQL = """
 SELECT order_month, count(*) AS orders, CAST(sum(net_revenue) AS DECIMAL(38, 4)) AS monthly_revenue
 FROM fct_orders GROUP BY order_month ORDER BY order_month
 """
 
-SHIPPING_BREAKDOWN_SQL = WITH_FCT_ORDERS + """
+SHIPPING_BREAKDOWN_SQL = """
 SELECT CAST(sum(items_on_time) AS BIGINT) AS on_time,
        CAST(sum(items_slightly_late) AS BIGINT) AS slightly_late,
        CAST(sum(items_late) AS BIGINT) AS late,
@@ -126,7 +122,7 @@ SELECT CAST(sum(items_on_time) AS BIGINT) AS on_time,
 FROM fct_orders
 """
 
-VALUE_TIER_DISTRIBUTION_SQL = WITH_DIM_CUSTOMERS + """
+VALUE_TIER_DISTRIBUTION_SQL = """
 SELECT customer_value_tier, count(*) AS customer_count,
        CAST(sum(lifetime_revenue) AS DECIMAL(32, 2)) AS total_revenue
 FROM dim_customers GROUP BY customer_value_tier ORDER BY total_revenue DESC

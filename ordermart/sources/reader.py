@@ -9,7 +9,12 @@ rejected instead of being coerced.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
+import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -42,6 +47,39 @@ def conform(df: DataFrame, schema: T.StructType, name: str = "input") -> DataFra
     return df.select(*[field.name for field in schema.fields])
 
 
+def files_without_columns(spark: SparkSession, files: list[str], names: list[str]) -> list[str]:
+    """What the given Parquet files lack of the columns ``names``, one message per file.
+
+    Tasks read the footers.  Files in a storage that only Spark can open are
+    opened by Spark, one by one.
+    """
+
+    def lacking(path: str, present: list[str]) -> str:
+        missing = [name for name in names if name not in present]
+        return f"{path} lacks {', '.join(missing)}" if missing else ""
+
+    def read_footers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            problems = []
+            for path in batch["path"]:
+                try:
+                    storage, place = fs.FileSystem.from_uri(path)
+                except (pa.ArrowInvalid, pa.ArrowNotImplementedError):
+                    problems.append(None)
+                else:
+                    problems.append(lacking(path, pq.read_schema(place, filesystem=storage).names))
+            yield pd.DataFrame({"path": batch["path"], "problem": problems})
+
+    paths = spark.createDataFrame([(path,) for path in files], "path string")
+    tasks = min(len(files), spark.sparkContext.defaultParallelism * 4)
+    found = paths.repartition(tasks).mapInPandas(read_footers, "path string, problem string")
+    problems = []
+    for row in found.where("problem is null or problem <> ''").collect():
+        problem = row.problem if row.problem is not None else lacking(row.path, spark.read.parquet(row.path).columns)
+        problems += [problem] if problem else []
+    return sorted(problems)
+
+
 def read_source(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     """Read one declared source table, checking its file schema first."""
     if table not in SOURCE_SCHEMAS:
@@ -49,7 +87,12 @@ def read_source(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     schema = SOURCE_SCHEMAS[table]
     path = source_path(source_dir, table)
     # Merging reads the footers of all files, in a job of its own; types that differ are an error.
-    return conform(spark.read.option("mergeSchema", True).parquet(path), schema, table)
+    rows = conform(spark.read.option("mergeSchema", True).parquet(path), schema, table)
+    # The merged schema hides a column that only some files have.
+    files = rows.inputFiles()
+    if len(files) > 1 and (problems := files_without_columns(spark, files, schema.names)):
+        raise ValueError(f"{table} does not match its declared schema: " + "; ".join(problems[:10]))
+    return rows
 
 
 class Sources:

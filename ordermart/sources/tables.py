@@ -8,6 +8,11 @@ ones and then moves the table's location in one catalog operation, so:
 * readers holding the previous version keep reading complete files;
 * a rerun with the same inputs writes the same rows to a fresh version.
 
+Tables that belong together are published together.  The catalog can only move
+one table at a time, so each database has a ``release`` table that lists the
+version of every other one.  Moving it is the commit; the tables follow, and if
+a run stops before all have, the next reader or writer finishes the move.
+
 Old versions are never deleted by the library; retention belongs to the
 operator of the storage.
 """
@@ -17,7 +22,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,6 +30,7 @@ from pyspark.sql import types as T
 from ordermart.session import new_run_id, storage_path
 
 MARTS_DATABASE = "marts"
+RELEASE = "release"
 KEY_BUCKET = "key_bucket"
 UPSERT_BUCKETS = 64
 
@@ -113,10 +119,35 @@ def point_table(
     spark.catalog.refreshTable(f"{database}.{table}")
 
 
-def publish(spark: SparkSession, database: str, paths: dict[str, str]) -> None:
-    """Point each table at its new version, after every version is written."""
-    for table, path in paths.items():
-        point_table(spark, database, table, path)
+def release(spark: SparkSession, database: str) -> dict[str, Row]:
+    """The published version of each table: its ``path``, and the ``source`` it was built from."""
+    if not table_exists(spark, database, RELEASE):
+        return {}
+    spark.catalog.refreshTable(f"{database}.{RELEASE}")
+    return {row.table_name: row for row in spark.table(f"{database}.{RELEASE}").collect()}
+
+
+def publish(spark: SparkSession, database: str, paths: dict[str, str], source: str = "") -> None:
+    """Publish new versions of some tables, all or none of them, after every version is written."""
+    listed = {name: tuple(row) for name, row in release(spark, database).items()}
+    listed |= {name: (name, path, source) for name, path in paths.items()}
+    rows = spark.createDataFrame(list(listed.values()), "table_name string, path string, source string")
+    point_table(spark, database, RELEASE, write_version(rows.coalesce(1), database, RELEASE))
+    follow_release(spark, database)
+
+
+def follow_release(spark: SparkSession, database: str) -> None:
+    """Point every table at the version that the release lists, where it isn't yet."""
+    for table, row in release(spark, database).items():
+        location = table_location(spark, database, table)
+        if location is None or location.split(":")[-1].strip("/") != row.path.split(":")[-1].strip("/"):
+            point_table(spark, database, table, row.path)
+
+
+def published_table(spark: SparkSession, database: str, table: str) -> DataFrame:
+    """A published table, from the same release as the others of its database."""
+    follow_release(spark, database)
+    return spark.table(f"{database}.{table}")
 
 
 def materialize_table(
@@ -124,11 +155,11 @@ def materialize_table(
     table: str,
     database: str = MARTS_DATABASE,
     clustered_by: str | None = None,
+    source: str = "",
 ) -> DataFrame:
     """Store ``df`` as ``database.table``, replacing all its rows; return the table."""
     spark = df.sparkSession
-    path = write_version(df, database, table, clustered_by=clustered_by)
-    point_table(spark, database, table, path, schema=df.schema)
+    publish(spark, database, {table: write_version(df, database, table, clustered_by=clustered_by)}, source)
     return spark.table(f"{database}.{table}")
 
 

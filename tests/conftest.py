@@ -6,12 +6,16 @@ import datetime as dt
 import decimal
 import math
 import os
+import re
 import tempfile
 from collections import Counter
+from functools import lru_cache
 
 import pytest
 from pyspark.sql import SparkSession
 
+from ordermart.plans.layers import Layers
+
 SOURCE_TABLES = [
     "order_lines",
     "order_headers",
@@ -69,7 +73,18 @@ def odd() -> str:
     return os.path.join(data_root(), "odd")
 
 
-def duck_connect(source_dir: str):
+MODELS = ["int_order_items", "fct_orders", "dim_customers"]
+
+
+@lru_cache
+def model_files(source_dir: str, model: str) -> str:
+    """Files of a model as Spark builds it, for SQL that reads the model."""
+    path = os.path.join(tempfile.mkdtemp(prefix="ordermart-model-"), model)
+    Layers.from_folder(SparkSession.active(), source_dir).model(model).write.parquet(path)
+    return f"{path}/*.parquet"
+
+
+def duck_connect(source_dir: str, sql: str = ""):
     import duckdb
 
     con = duckdb.connect()
@@ -77,11 +92,14 @@ def duck_connect(source_dir: str):
     for table in SOURCE_TABLES:
         path = os.path.join(source_dir, f"{table}.parquet")
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{path}')")
+    for model in MODELS:
+        if re.search(rf"(FROM|JOIN) {model}\b", sql):
+            con.execute(f"CREATE VIEW {model} AS SELECT * FROM read_parquet('{model_files(source_dir, model)}')")
     return con
 
 
 def duck_rows(source_dir: str, sql: str) -> list[tuple]:
-    con = duck_connect(source_dir)
+    con = duck_connect(source_dir, sql)
     try:
         return con.execute(sql).fetchall()
     finally:

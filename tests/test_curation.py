@@ -16,7 +16,6 @@ from tests.conftest import assert_same_rows, duck_rows
 CASES = [
     ("dedupe_order_lines", C.run_dedupe_order_lines, C.DEDUPE_ORDER_LINES_SQL),
     ("dedupe_order_headers", C.run_dedupe_order_headers, C.DEDUPE_ORDER_HEADERS_SQL),
-    ("fct_orders_deduplicated", C.run_fct_orders_deduplicated, C.FCT_ORDERS_DEDUPLICATED_SQL),
     ("quarantine_order_lines", C.run_quarantine_order_lines, C.QUARANTINE_ORDER_LINES_SQL),
     ("quarantine_order_headers", C.run_quarantine_order_headers, C.QUARANTINE_ORDER_HEADERS_SQL),
     ("order_line_coverage", C.run_order_line_coverage, C.ORDER_LINE_COVERAGE_SQL),

@@ -7,9 +7,13 @@ import os
 
 import pytest
 
-from ordermart.plans import jobs
+from ordermart.plans import jobs, layers, quality
+from ordermart.session import new_run_id
+from ordermart.sources import tables
+from ordermart.sources.reader import Sources
 from ordermart.sources.tables import table_location
 from tests import fixtures
+from tests.conftest import assert_same_rows
 
 AS_OF = dt.date(1996, 5, 1)
 
@@ -58,6 +62,45 @@ def test_published_fact_files_cover_disjoint_dates(spark, clean_dir):
         assert a.hi < b.lo
 
 
+@pytest.mark.parametrize("stopped_at", ["release", "dim_customers"])
+def test_marts_switch_together_when_a_run_stops(spark, clean_dir, dirty_dir, monkeypatch, stopped_at):
+    layers.run_fct_orders(spark, clean_dir)
+    layers.run_dim_customers(spark, clean_dir)
+    point = tables.point_table
+
+    def stop(spark, database, table, *args, **kwargs):
+        if table == stopped_at:
+            raise RuntimeError("stopped")
+        point(spark, database, table, *args, **kwargs)
+
+    monkeypatch.setattr(tables, "point_table", stop)
+    paths = layers.write_marts(layers.Layers.from_folder(spark, dirty_dir), new_run_id())
+    with pytest.raises(RuntimeError, match="stopped"):
+        tables.publish(spark, "marts", paths, dirty_dir)
+    monkeypatch.undo()
+    # Either both marts are the earlier ones or both are the new ones.
+    whole = layers.Layers.from_folder(spark, clean_dir if stopped_at == "release" else dirty_dir)
+    for name in layers.MART_NAMES:
+        stored = tables.published_table(spark, "marts", name)
+        assert_same_rows(stored.collect(), whole.model(name).collect(), name)
+
+
+def test_reports_and_checks_leave_the_stored_marts_alone(spark, clean_dir):
+    jobs.run_daily_refresh(spark, clean_dir, AS_OF)
+    before = [table_location(spark, "marts", name) for name in layers.MART_NAMES]
+    assert {r.status for r in quality.run_mart_quality_report(spark, clean_dir).collect()} == {"pass"}
+    jobs.run_publish_reports(spark, clean_dir).collect()
+    assert [table_location(spark, "marts", name) for name in layers.MART_NAMES] == before
+
+
+def test_file_without_a_declared_column_is_rejected(spark, clean_dir, tmp_path):
+    headers = Sources(spark, clean_dir).order_headers
+    headers.coalesce(1).write.parquet(str(tmp_path / "order_headers.parquet"))
+    headers.drop("o_totalprice").coalesce(1).write.mode("append").parquet(str(tmp_path / "order_headers.parquet"))
+    with pytest.raises(ValueError, match="lacks o_totalprice"):
+        Sources(spark, str(tmp_path)).order_headers
+
+
 def test_gated_build_skips_on_failing_sources(spark, dirty_dir):
     rows = jobs.run_source_gated_build(spark, dirty_dir, "intermediate").collect()
     assert [(r.layer, r.table_name, r.row_count, r.status) for r in rows] == [

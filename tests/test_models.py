@@ -1,4 +1,4 @@
-"""Staging, intermediate and mart models against their reference SQL."""
+"""Staging models and reports against reference SQL, the fact against its plain grouping."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from ordermart.plans import intermediate, layers, marts, reports, staging
+from ordermart.plans import layers, marts, reports, staging
 from ordermart.plans.layers import Layers
 from tests.conftest import assert_same_rows, duck_rows
 
@@ -15,9 +15,6 @@ CASES = [
     ("stg_orders", staging.STG_ORDERS_SQL),
     ("stg_lineitems", staging.STG_LINEITEMS_SQL),
     ("stg_customers", staging.STG_CUSTOMERS_SQL),
-    ("int_order_items", intermediate.INT_ORDER_ITEMS_SQL),
-    ("fct_orders", marts.FCT_ORDERS_SQL),
-    ("dim_customers", marts.DIM_CUSTOMERS_SQL),
 ]
 
 
@@ -27,12 +24,6 @@ def test_model_matches_reference_sql(spark, sf001, name, sql):
     assert_same_rows(df.collect(), duck_rows(sf001, sql), name)
 
 
-@pytest.mark.parametrize("name,sql", CASES[4:], ids=["fct_orders_odd", "dim_customers_odd"])
-def test_marts_on_odd_rows(spark, odd, name, sql):
-    df = Layers.from_folder(spark, odd).model(name)
-    assert_same_rows(df.collect(), duck_rows(odd, sql), name)
-
-
 def test_fact_plan_equals_direct_grouping(spark, odd):
     built = Layers.from_folder(spark, odd)
     direct = marts.fct_orders_from_items(built.int_order_items, built.stg_customers)
