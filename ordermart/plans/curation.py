@@ -11,14 +11,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ordermart.operators import curation as C
 from ordermart.operators.profile import code_variants, column_profile
 from ordermart.plans.layers import Layers
-from ordermart.session import ensure_checkpoint_dir, new_run_id
+from ordermart.session import new_run_id
 from ordermart.sources.reader import Sources
 from ordermart.sources.schemas import SOURCE_SCHEMAS
-from ordermart.sources.tables import materialize_table, point_table, write_version
+from ordermart.sources.tables import materialize_table, publish, published_table, version_path
 
 CURATED_DATABASE = "curated"
 
@@ -146,24 +147,28 @@ def tag_order_headers(order_headers: DataFrame, accounts: DataFrame) -> DataFram
     return tagged.select(*order_headers.columns, REJECT_COLUMN)
 
 
-def write_quarantine(tagged: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
-    """Store accepted and quarantined rows as two curated tables.
+def write_quarantine(
+    tagged: DataFrame, name: str, database: str = CURATED_DATABASE
+) -> tuple[DataFrame, DataFrame]:
+    """Store accepted and quarantined rows as two tables, and the rows per reason as a third.
 
-    The tagged rows are checkpointed once, so the join that tags them runs a
-    single time for both writes.
+    All rows are written once, into a folder for each of both tables.
     """
     spark = tagged.sparkSession
-    ensure_checkpoint_dir(spark)
-    tagged = tagged.checkpoint(eager=True)
-    run_id = new_run_id()
-    reason = F.col(REJECT_COLUMN)
-    outputs = {}
-    for suffix, rows in (("accepted", tagged.where(reason.isNull())), ("quarantine", tagged.where(reason.isNotNull()))):
-        table = f"{name}_{suffix}"
-        path = write_version(rows, CURATED_DATABASE, table, run_id)
-        point_table(spark, CURATED_DATABASE, table, path, schema=tagged.schema)
-        outputs[suffix] = spark.table(f"{CURATED_DATABASE}.{table}")
-    return outputs["accepted"], outputs["quarantine"]
+    path = version_path(spark, database, f"{name}_judged", new_run_id())
+    rejected = F.col(REJECT_COLUMN).isNotNull()
+    tagged.withColumn("rejected", rejected).write.partitionBy("rejected").mode("errorifexists").parquet(path)
+    folders = {f"{name}_accepted": f"{path}/rejected=false", f"{name}_quarantine": f"{path}/rejected=true"}
+    # A kind without rows has no folder yet.
+    written = T.StructType([*tagged.schema.fields, T.StructField("rejected", T.BooleanType())])
+    present = {r.rejected for r in spark.read.schema(written).parquet(path).select("rejected").distinct().collect()}
+    for kind, folder in zip((False, True), folders.values()):
+        if kind not in present:
+            tagged.limit(0).write.parquet(folder)
+    publish(spark, database, folders)
+    accepted, quarantined = (published_table(spark, database, table) for table in folders)
+    materialize_table(reason_counts(quarantined), f"{name}_reject_reasons", database)
+    return accepted, quarantined
 
 
 def reason_counts(quarantined: DataFrame) -> DataFrame:
@@ -174,18 +179,14 @@ def reason_counts(quarantined: DataFrame) -> DataFrame:
 def run_quarantine_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Split order lines into accepted and quarantined tables; return all tagged rows."""
     s = Sources(spark, source_dir)
-    accepted, quarantined = write_quarantine(
-        tag_order_lines(s.order_lines, s.order_headers), "order_lines"
-    )
+    accepted, quarantined = write_quarantine(tag_order_lines(s.order_lines, s.order_headers), "order_lines")
     return accepted.unionByName(quarantined)
 
 
 def run_quarantine_order_headers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Split order headers into accepted and quarantined tables; return all tagged rows."""
     s = Sources(spark, source_dir)
-    accepted, quarantined = write_quarantine(
-        tag_order_headers(s.order_headers, s.accounts), "order_headers"
-    )
+    accepted, quarantined = write_quarantine(tag_order_headers(s.order_headers, s.accounts), "order_headers")
     return accepted.unionByName(quarantined)
 
 
