@@ -9,7 +9,7 @@ folder, then a catalog pointer move.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -114,20 +114,24 @@ def run_fct_orders_deduplicated(spark: SparkSession, source_dir: str) -> DataFra
 REJECT_COLUMN = "reject_reason"
 
 
-def tag_order_lines(order_lines: DataFrame, order_headers: DataFrame) -> DataFrame:
-    """Each line with the first rule it breaks, or NULL."""
-    flagged = C.has_match(order_lines, "l_orderkey", order_headers, "o_orderkey", "__known")
+def line_rules(has_header: Column) -> list[tuple[str, Column]]:
+    """The rules of order lines in the order in which they are tried, each with what breaks it."""
     c = F.col
-    rules = [
+    return [
         ("missing_key", c("l_orderkey").isNull() | c("l_linenumber").isNull()),
         (
             "missing_amount",
             c("l_quantity").isNull() | c("l_extendedprice").isNull() | c("l_discount").isNull(),
         ),
-        ("unknown_order", ~c("__known")),
+        ("unknown_order", ~has_header),
         ("bad_date", c("l_shipdate").isNull() | (c("l_receiptdate") < c("l_shipdate"))),
     ]
-    tagged = C.tag_first_failure(flagged, rules, REJECT_COLUMN)
+
+
+def tag_order_lines(order_lines: DataFrame, order_headers: DataFrame) -> DataFrame:
+    """Each line with the first rule it breaks, or NULL."""
+    flagged = C.has_match(order_lines, "l_orderkey", order_headers, "o_orderkey", "__known")
+    tagged = C.tag_first_failure(flagged, line_rules(F.col("__known")), REJECT_COLUMN)
     return tagged.select(*order_lines.columns, REJECT_COLUMN)
 
 
