@@ -172,6 +172,10 @@ class Vocabulary:
             at = found.end()
         return words + self._words(text[at:])
 
+    def forget(self) -> None:
+        """Drop what was remembered of earlier texts; idle Python processes keep their memory."""
+        self._kept, self._follows = {}, {}
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The token ids of each text."""
         split = [self._split(text) for text in texts]
@@ -220,6 +224,12 @@ def _blocks(texts: pa.Array) -> Iterator[list[str]]:
         yield block
 
 
+def _encoded(texts: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
+    tokens = [ids for block in _blocks(texts) for ids in vocabulary.encode(block)]
+    offsets = np.concatenate(([0], np.cumsum([len(ids) for ids in tokens], dtype=np.int64))).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([*tokens, np.empty(0, np.int32)])))
+
+
 def with_tokens(
     docs: DataFrame, vocabulary: str | None = None, text_col: str = "text", column: str = "token_ids"
 ) -> DataFrame:
@@ -232,15 +242,36 @@ def with_tokens(
     path = vocabulary or default_vocabulary()
 
     @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        tokens = [ids for block in _blocks(texts) for ids in load_vocabulary(path).encode(block)]
-        offsets = np.concatenate(([0], np.cumsum([len(ids) for ids in tokens], dtype=np.int64))).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([*tokens, np.empty(0, np.int32)])))
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield _encoded(texts, load_vocabulary(path))
+        load_vocabulary(path).forget()
 
     # Spark repeats a deterministic function in each expression that uses its result.
     return docs.withColumn(column, encode.asNondeterministic()(text_or_empty(text_col)))
 
 
+def with_checked_tokens(
+    docs: DataFrame, vocabulary: str | None = None, text_col: str = "text", column: str = "encoded"
+) -> DataFrame:
+    """``docs`` with the ``token_ids`` of each text and whether they decode to it, ``exact``, as one struct.
+
+    Both steps run in the same Python process, so texts are sent there once.
+    Texts are read as in ``with_tokens``.
+    """
+    path = vocabulary or default_vocabulary()
+
+    @F.arrow_udf("struct<token_ids: array<int>, exact: boolean>")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            tokens = _encoded(texts, load_vocabulary(path))
+            exact = pc.equal(decode(tokens, token_bytes(path)), texts.cast(pa.string()))
+            yield pa.StructArray.from_arrays([tokens, exact], ["token_ids", "exact"])
+        load_vocabulary(path).forget()
+
+    return docs.withColumn(column, encode.asNondeterministic()(text_or_empty(text_col)))
+
+
 def with_text(
     docs: DataFrame, vocabulary: str | None = None, token_col: str = "token_ids", column: str = "decoded"
 ) -> DataFrame:
