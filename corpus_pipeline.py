@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.llm.bpe import with_text, with_tokens
+from ordermart.llm.bpe import with_checked_tokens
 from ordermart.llm.decontamination import drop_contaminated
 from ordermart.llm.exact_dedup import drop_exact_duplicates
 from ordermart.llm.quality import drop_low_quality
@@ -42,18 +42,13 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, source_dir: str) -
 
 
 def encode(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Token ids of each document, and whether they decode to its very text.
-
-    Only a digest of the text goes on to decoding, so no task holds texts twice.
-    """
+    """Token ids of each document, and whether they decode to its very text."""
     carried = [c for c in ("doc_id", "lang", "source") if c in docs.columns]
-    tokens = with_tokens(docs.select(*carried, "text"))
-    digested = tokens.select(*carried, "token_ids", F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256"))
-    return with_text(digested).select(
+    return with_checked_tokens(docs.select(*carried, "text")).select(
         *carried,
-        "token_ids",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        (F.sha2("decoded", 256) == F.col("text_sha256")).alias("decodes_exactly"),
+        "encoded.token_ids",
+        F.size("encoded.token_ids").cast("bigint").alias("n_tokens"),
+        F.col("encoded.exact").alias("decodes_exactly"),
     )
 
 
