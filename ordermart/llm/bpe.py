@@ -40,6 +40,8 @@ WORDS = re.compile(r"'(?:[stmd]|re|ve|ll)| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+
 UNSETTLED = re.compile(r"[^\x00-\x1b\x20-\xb1\xb4-\xb8\xba\xbb\xbf-৳ -⁯─-❵㋀-ꛥ가-힠]")
 #: Words whose tokens a task keeps, and pairs of tokens it remembers to stay apart or not.
 KEPT_WORDS, KEPT_PAIRS = 150_000, 200_000
+#: Texts that are decoded together.
+DECODED_ROWS = 256
 #: Characters of text that are encoded together.
 BLOCK_CHARS = 1 << 20
 
@@ -201,11 +203,16 @@ def load_vocabulary(path: str) -> Vocabulary:
 
 def decode(tokens: pa.ListArray, spelled: pa.Array) -> pa.Array:
     """The text of each list of ids; bytes that are no UTF-8 become replacement characters."""
-    texts = pc.binary_join(pa.ListArray.from_arrays(tokens.offsets, spelled.take(tokens.values)), b"")
-    try:
-        return texts.cast(pa.string())
-    except pa.ArrowInvalid:
-        return pa.array([text.decode("utf-8", "replace") for text in texts.to_pylist()], pa.string())
+    decoded = []
+    for at in range(0, len(tokens), DECODED_ROWS):
+        rows = tokens[at : at + DECODED_ROWS]
+        offsets = pc.subtract(rows.offsets, rows.offsets[0])
+        texts = pc.binary_join(pa.ListArray.from_arrays(offsets, spelled.take(rows.flatten())), b"")
+        try:
+            decoded.append(texts.cast(pa.string()))
+        except pa.ArrowInvalid:
+            decoded.append(pa.array([text.decode("utf-8", "replace") for text in texts.to_pylist()], pa.string()))
+    return pa.concat_arrays([*decoded, pa.array([], pa.string())])
 
 
 def default_vocabulary() -> str:
@@ -242,10 +249,8 @@ def with_tokens(
     path = vocabulary or default_vocabulary()
 
     @F.arrow_udf("array<int>")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            yield _encoded(texts, load_vocabulary(path))
-        load_vocabulary(path).forget()
+    def encode(texts: pa.Array) -> pa.Array:
+        return _encoded(texts, load_vocabulary(path))
 
     # Spark repeats a deterministic function in each expression that uses its result.
     return docs.withColumn(column, encode.asNondeterministic()(text_or_empty(text_col)))
