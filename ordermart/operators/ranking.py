@@ -89,3 +89,21 @@ def top_k_within(
     """The first ``k`` rows of each group in ``order``, numbered 1..k."""
     window = Window.partitionBy(*group_cols).orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(window)).where(F.col(rank_col) <= k)
+
+
+def with_total_before(df: DataFrame, order: Sequence[Column], value_col: str, column: str) -> DataFrame:
+    """Add ``column``: the sum of ``value_col`` over all rows that come before in ``order``; 0 for the first.
+
+    ``order`` must tell all rows apart.  Rows are range-partitioned, each slice
+    adds up its own rows, and one total per slice gives what came before it.
+    """
+    ranged = df.repartitionByRange(*order).withColumn("__pid", F.spark_partition_id())
+    # Materialise the partition numbers once so both uses below see the same split.
+    ensure_checkpoint_dir(df.sparkSession)
+    ranged = ranged.checkpoint(eager=True)
+    earlier = (Window.unboundedPreceding, -1)
+    slices = ranged.groupBy("__pid").agg(F.sum(value_col).alias("__slice"))
+    offsets = slices.select("__pid", F.sum("__slice").over(Window.orderBy("__pid").rowsBetween(*earlier)).alias("__offset"))
+    within = F.sum(value_col).over(Window.partitionBy("__pid").orderBy(*order).rowsBetween(*earlier))
+    total = F.coalesce("__offset", F.lit(0)) + F.coalesce("__within", F.lit(0))
+    return ranged.withColumn("__within", within).join(offsets, "__pid").select(*df.columns, total.alias(column))

@@ -42,12 +42,13 @@ def register_view(df: DataFrame, name: str) -> DataFrame:
 
 
 def cluster_by(df: DataFrame, column: str) -> DataFrame:
-    """Lay rows out so each file covers a disjoint range of ``column``.
+    """Lay rows out so each file covers a range of ``column``, of which neighbours share at most an end.
 
     A range shuffle sorted within partitions gives Parquet min/max statistics
-    that let date-range reads skip whole files and row groups.
+    that let date-range reads skip whole files and row groups.  Rows with one
+    value can be spread over several tasks, as a hash of the row splits them.
     """
-    return df.repartitionByRange(F.col(column)).sortWithinPartitions(column)
+    return df.repartitionByRange(F.col(column), F.xxhash64(*df.columns)).sortWithinPartitions(column)
 
 
 def version_path(spark: SparkSession, database: str, table: str, run_id: str) -> str:

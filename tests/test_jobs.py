@@ -47,7 +47,7 @@ def test_refresh_publishes_clean_then_keeps_it_on_rejection(spark, clean_dir, di
     assert sorted(spark.table("marts.fct_orders").collect()) == before
 
 
-def test_published_fact_files_cover_disjoint_dates(spark, clean_dir):
+def test_published_fact_files_cover_successive_dates(spark, clean_dir):
     jobs.run_daily_refresh(spark, clean_dir, AS_OF)
     from pyspark.sql import functions as F
 
@@ -59,7 +59,16 @@ def test_published_fact_files_cover_disjoint_dates(spark, clean_dir):
         .collect()
     )
     for a, b in zip(ranges, ranges[1:]):
-        assert a.hi < b.lo
+        assert a.hi <= b.lo
+
+
+def test_one_date_is_spread_over_several_tasks(spark):
+    busy = spark.range(20_000).selectExpr("id", "date'1996-01-01' as order_date")
+    # Partitions as small as these would be merged again.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    tasks = tables.cluster_by(busy, "order_date").selectExpr("id", "spark_partition_id() as task").collect()
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len({r.task for r in tasks}) > 1
 
 
 @pytest.mark.parametrize("stopped_at", ["release", "dim_customers"])
