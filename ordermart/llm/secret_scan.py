@@ -20,6 +20,8 @@ and scores, and only one limit per length band returns to the driver.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
+from functools import reduce
 from math import log
 from statistics import NormalDist
 
@@ -64,6 +66,14 @@ SENTENCES = (
 )
 #: Pieces of them for each length band, and the longest piece; longer prose only scores higher.
 PIECES, LONGEST_PIECE = 64, 4096
+SPANS = "array<struct<start:int,end:int,body:string>>"
+#: Matches that are gathered at a time.
+RUN = 256
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
 def _matches(text: Column, pattern: str, group: int = 0) -> Column:
@@ -73,7 +83,7 @@ def _matches(text: Column, pattern: str, group: int = 0) -> Column:
         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"),
         F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("body"),
     )
-    nothing = F.array().cast("array<struct<start:int,end:int,body:string>>")
+    nothing = F.array().cast(SPANS)
 
     def add(done, piece):
         start = done["at"] + F.length(piece["gap"])
@@ -81,16 +91,41 @@ def _matches(text: Column, pattern: str, group: int = 0) -> Column:
         span = F.struct(start.alias("start"), end.alias("end"), piece["body"].alias("body"))
         return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
 
-    spans = F.aggregate(
-        # The last gap has no match behind it.
-        F.slice(pieces, 1, F.size(pieces) - 1),
-        F.struct(F.lit(0).alias("at"), nothing.alias("spans")),
-        add,
-        lambda done: done["spans"],
-    )
+    def locate(pieces):
+        # Every step copies the spans so far, so they are gathered in runs of bounded length.
+        def add_run(done, first):
+            run = F.aggregate(
+                F.slice(pieces, first, RUN), F.struct(done["at"].alias("at"), nothing.alias("spans")), add
+            )
+            return _once(
+                run, lambda r: F.struct(r["at"].alias("at"), F.concat(done["runs"], F.array(r["spans"])).alias("runs"))
+            )
+
+        return F.aggregate(
+            F.sequence(F.lit(1), F.size(pieces), F.lit(RUN)),
+            F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPANS}>").alias("runs")),
+            add_run,
+            lambda done: F.flatten(done["runs"]),
+        )
+
+    # The last gap has no match behind it.
+    spans = _once(F.slice(pieces, 1, F.size(pieces) - 1), locate)
     return F.when(text.rlike(pattern), spans).otherwise(nothing)
 
 
+def _overlaps(span: Column, spans: str) -> Column:
+    """Whether ``span`` overlaps one of the column ``spans``, which are in order and apart from each other."""
+    # Binary search for the last one that starts before the span's end.
+    last = F.aggregate(
+        F.array(*[F.lit(2**i) for i in reversed(range(30))]),
+        F.lit(0),
+        lambda at, step: F.when(
+            F.get(spans, at + step - 1)["start"] < span["end"], at + step
+        ).otherwise(at),
+    )
+    return F.coalesce(F.get(spans, last - 1)["end"] > span["start"], F.lit(False))
+
+
 def _known(text: Column, kind: str) -> Column:
     pattern, group, least = KNOWN_FORMS[kind]
     found = F.filter(_matches(text, pattern, group), lambda m: F.length(m["body"]) >= least)
@@ -221,13 +256,11 @@ def find_secrets(
     """
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.col(f"`{id_col}`").alias("doc_id"), text_or_empty(text_col).alias("text"))
-    known = F.concat(*[_known(F.col("text"), kind) for kind in KNOWN_FORMS])
     coded = F.filter(
         _matches(F.col("text"), CODED), lambda m: m["body"].rlike("[0-9]") & m["body"].rlike("[A-Za-z]")
     )
-    separate = F.filter(
-        "coded", lambda m: ~F.exists("known", lambda k: (k["start"] < m["end"]) & (m["start"] < k["end"]))
-    )
+    forms = {f"known_{kind}": _known(F.col("text"), kind) for kind in KNOWN_FORMS}
+    separate = F.filter("coded", lambda m: ~reduce(Column.__or__, [_overlaps(m, form) for form in forms]))
     prose = F.when(F.size("coded") > 0, F.regexp_replace(F.regexp_replace("text", CODED, ""), "[^A-Za-z0-9]+", ""))
 
     def tested(start, end, token, is_prose):
@@ -241,16 +274,18 @@ def find_secrets(
 
     def same_length(m):
         spare = F.greatest(F.length("running") - F.length(m["body"]), F.lit(0))
-        return F.substr("running", F.pmod(F.xxhash64(m["body"]), spare + 1).cast("int") + 1, F.length(m["body"]))
+        start = F.pmod(F.xxhash64(m["body"]), spare + 1).cast("int") + 1
+        return F.substr("running", start, F.length(m["body"])).cast("string")
 
     found = (
-        texts.withColumn("known", known)
+        texts.withColumns(forms)
         .withColumn("coded", coded)
         .withColumn("coded", separate)
-        .withColumn("running", prose)
+        # As bytes, of which any part is read directly; it holds letters and digits only.
+        .withColumn("running", prose.cast("binary"))
         .select(
             "doc_id",
-            "known",
+            F.concat(*forms).alias("known"),
             F.transform("coded", lambda m: tested(m["start"], m["end"], m["body"], False)).alias("strings"),
             F.transform(
                 F.filter(F.transform("coded", same_length), lambda p: F.length(p) >= 20),
