@@ -17,7 +17,7 @@ Shares, loads and offsets are one number per shard or per slice of a shard.
 from __future__ import annotations
 
 import uuid
-from itertools import accumulate
+from itertools import accumulate, count
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,8 +31,6 @@ PIECES_PER_SHARD = 16
 ADMISSION_SLICES = 1024
 #: Slices of a shard in which its rows are numbered.
 NUMBERING_SLICES = 256
-#: Rounds after which groups stay as they are; the shares are exact at any round.
-MAX_ROUNDS = 30
 #: Bytes a stored row needs beside its text.
 ROW_OVERHEAD = 16
 
@@ -130,7 +128,7 @@ def _gather_groups(rows: DataFrame, shares: list[int]) -> DataFrame:
     # Read from files, as the planner's size estimates multiply with every round of joins.
     folder = f"{ensure_checkpoint_dir(rows.sparkSession)}/shards-{uuid.uuid4().hex}"
     kept, least_parts = bundles, None
-    for number in range(MAX_ROUNDS):
+    for number in count():
         loads = {
             r["shard"]: r
             for r in bundles.groupBy("shard", "group")
