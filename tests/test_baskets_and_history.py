@@ -4,13 +4,18 @@ from __future__ import annotations
 
 import pytest
 
-from ordermart.plans import baskets, inventory, known_history
+from ordermart.plans import baskets, customer_features, inventory, known_history
 from tests.conftest import assert_same_rows, duck_rows
 
 CASES = [
     ("parts_bought_together", baskets.run_parts_bought_together, baskets.PARTS_BOUGHT_TOGETHER_SQL),
     ("revenue_restatements", known_history.run_revenue_restatements, known_history.REVENUE_RESTATEMENTS_SQL),
     ("order_backlog_history", inventory.run_order_backlog_history, inventory.ORDER_BACKLOG_HISTORY_SQL),
+    (
+        "customer_month_features",
+        customer_features.run_customer_month_features,
+        customer_features.CUSTOMER_MONTH_FEATURES_SQL,
+    ),
     ("part_stock_classes", inventory.run_part_stock_classes, inventory.PART_STOCK_CLASSES_SQL),
 ]
 
