@@ -1,14 +1,20 @@
-"""Which parts are ordered together."""
+"""Which parts are ordered together, and which ones to recommend to a customer."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermart.sources.reader import Sources
 
 #: Parts of an order that one task pairs with all others; larger orders are split.
 PARTS_PER_TASK = 1000
+#: Related parts that each part speaks for.
+NEIGHBOURS = 50
+#: Most popular parts, which are candidates for every customer.
+POPULAR_PARTS = 1000
+#: Orders without the other part that are added to each part's own, so that rare parts don't speak too loudly.
+PRIOR_ORDERS = 10
 
 
 def parts_bought_together(order_lines: DataFrame, min_orders: int = 2) -> DataFrame:
@@ -63,6 +69,87 @@ def run_parts_bought_together(spark: SparkSession, source_dir: str, min_orders:
     return parts_bought_together(Sources(spark, source_dir).order_lines, min_orders)
 
 
+def part_recommendations(order_lines: DataFrame, order_headers: DataFrame, count: int = 10) -> DataFrame:
+    """The ``count`` best parts that each customer has not ordered yet, best first.
+
+    A part's score adds up, over the parts that the customer has ordered, how
+    likely an order with that part holds this one too.  For related parts the
+    chance comes from the orders they share; for all others it is the part's
+    share of all orders.  Candidates are the parts related to what the customer
+    has ordered and the most popular ones, so a customer has fewer rows only
+    if nearly all of those are ordered already.  Lines without a part or a known
+    customer are left out.
+    """
+    bought = order_lines.where(F.col("l_partkey").isNotNull()).select(
+        F.col("l_orderkey").alias("order_key"), F.col("l_partkey").alias("part_key")
+    )
+    customers = order_headers.where(F.col("o_custkey").isNotNull()).select(
+        F.col("o_orderkey").alias("order_key"), F.col("o_custkey").alias("customer_key")
+    )
+    owned = bought.join(customers.distinct(), "order_key").select("customer_key", "part_key").distinct()
+    all_orders = bought.select("order_key").distinct().count()
+    share = F.col("orders") / F.lit(float(max(all_orders, 1)))
+
+    pairs = parts_bought_together(order_lines)
+    both_ways = pairs.select("part_a", "part_b", "orders_together", "orders_a", "orders_b").union(
+        pairs.select("part_b", "part_a", "orders_together", "orders_b", "orders_a")
+    )
+    excess = (F.col("orders_together") - F.col("orders_a") * F.col("share")) / (F.col("orders_a") + PRIOR_ORDERS)
+    closest = Window.partitionBy("part_a").orderBy(F.desc("excess"), "part_b")
+    related = (
+        both_ways.withColumn("share", F.col("orders_b") / F.lit(float(max(all_orders, 1))))
+        .withColumn("excess", excess)
+        .where(F.col("excess") > 0)
+        .withColumn("place", F.row_number().over(closest))
+        .where(F.col("place") <= NEIGHBOURS)
+    )
+    spoken_for = owned.join(related, F.col("part_key") == F.col("part_a")).select(
+        "customer_key", F.col("part_b").alias("part_key"), "share", "excess"
+    )
+    popular = (
+        bought.distinct()
+        .groupBy("part_key")
+        .agg(F.count(F.lit(1)).alias("orders"))
+        .orderBy(F.desc("orders"), "part_key")
+        .limit(POPULAR_PARTS)
+    )
+    ranked = popular.select(
+        "part_key",
+        share.alias("share"),
+        F.row_number().over(Window.orderBy(F.desc("orders"), "part_key")).alias("place"),
+    )
+    # Beyond the popular parts that a customer has already, the next ``count`` are enough.
+    sizes = (
+        owned.join(ranked.select("part_key", F.lit(1).alias("is_popular")), "part_key", "left")
+        .groupBy("customer_key")
+        .agg(F.count(F.lit(1)).alias("parts"), F.count("is_popular").alias("popular_parts"))
+    )
+    places = F.sequence(F.lit(1), (F.col("popular_parts") + count).cast("int"))
+    well_known = (
+        sizes.select("customer_key", F.explode(places).alias("place"))
+        .join(ranked, "place")
+        .select("customer_key", "part_key", "share", F.lit(0.0).alias("excess"))
+    )
+    best_first = Window.partitionBy("customer_key").orderBy(F.desc("score"), "part_key")
+    return (
+        spoken_for.unionByName(well_known)
+        .groupBy("customer_key", "part_key")
+        .agg(F.sum("excess").alias("excess"), F.max("share").alias("share"))
+        .join(owned, ["customer_key", "part_key"], "left_anti")
+        .join(sizes, "customer_key")
+        # Sums of fractions differ in their last digits with the order of adding.
+        .withColumn("score", F.round(F.col("excess") + F.col("parts") * F.col("share"), 9))
+        .withColumn("place", F.row_number().over(best_first))
+        .where(F.col("place") <= count)
+        .select("customer_key", "place", "part_key", "score")
+    )
+
+
+def run_part_recommendations(spark: SparkSession, source_dir: str, count: int = 10) -> DataFrame:
+    s = Sources(spark, source_dir)
+    return part_recommendations(s.order_lines, s.order_headers, count)
+
+
 # Reference SQL (DuckDB dialect) over the raw tables.
 PARTS_BOUGHT_TOGETHER_SQL = """
 WITH items AS (SELECT DISTINCT l_orderkey AS o, l_partkey AS p FROM order_lines WHERE l_partkey IS NOT NULL),
