@@ -134,3 +134,22 @@ def test_upsert_rewrites_only_touched_buckets(spark):
     assert rows() == sorted(expected.values(), key=str)
     upsert_by_key(update, "streams", table, ["k"], buckets=8)
     assert rows() == sorted(expected.values(), key=str)
+
+
+def test_upsert_computes_updates_once_and_writes_one_file_per_bucket(spark):
+    from ordermart.sources.tables import upsert_by_key
+
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    updates = spark.range(0, 400, 1, 20).toDF("k").mapInArrow(count, "k bigint")
+    table = "upsert_files_test"
+    for _ in range(2):
+        computed.value = 0
+        upsert_by_key(updates, "streams", table, ["k"], buckets=4)
+        assert computed.value == 400
+        assert len(spark.table(f"streams.{table}").inputFiles()) == 4
