@@ -9,6 +9,8 @@ forced; adaptive execution picks the strategy and splits skewed keys.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,8 +59,8 @@ def line_amounts(lines: DataFrame) -> DataFrame:
     )
 
 
-def order_attributes(orders: DataFrame) -> DataFrame:
-    """Header attributes a line inherits, keyed by order."""
+def order_attributes(orders: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """Header attributes a line inherits, keyed by order, and the columns ``also``."""
     return orders.where(F.col("order_key").isNotNull()).select(
         "order_key",
         "customer_key",
@@ -67,12 +69,13 @@ def order_attributes(orders: DataFrame) -> DataFrame:
         "order_month",
         "order_year",
         "order_priority",
+        *also,
     )
 
 
-def int_order_items(stg_lines: DataFrame, stg_orders: DataFrame) -> DataFrame:
-    """One row per (line row, header row) pair sharing an order key."""
+def int_order_items(stg_lines: DataFrame, stg_orders: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """One row per (line row, header row) pair sharing an order key; ``also`` names further header columns to keep."""
     lines = line_amounts(stg_lines.where(F.col("order_key").isNotNull()))
-    joined = lines.join(order_attributes(stg_orders), "order_key", "inner")
-    return joined.select(*INT_ORDER_ITEMS_COLUMNS)
+    joined = lines.join(order_attributes(stg_orders, also), "order_key", "inner")
+    return joined.select(*INT_ORDER_ITEMS_COLUMNS, *also)
 

@@ -25,8 +25,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermart.functions import expressions as E
-from ordermart.plans import curation
+from ordermart.plans import curation, intermediate
 from ordermart.plans.layers import Layers
+from ordermart.session import stored_once
 from ordermart.sources.reader import Sources
 
 HOLDOUT_BUCKETS = 5
@@ -72,8 +73,11 @@ def _classifier(categorical: list[str], numeric: list[str], label: str) -> Pipel
 def train_and_score(
     rows: DataFrame, categorical: list[str], numeric: list[str], label: str, keys: list[str], score: str
 ) -> DataFrame:
-    """Fit on the training split, score every row; keep keys, label, score, split."""
-    prepared = rows.fillna("unknown", subset=categorical).fillna(0.0, subset=numeric)
+    """Fit on the training split, score every row; keep keys, label, score, split.
+
+    Indexing, fitting and scoring each read the rows, so they are joined once and stored.
+    """
+    prepared = stored_once(rows.fillna("unknown", subset=categorical).fillna(0.0, subset=numeric))
     fitted = fit_converged(_classifier(categorical, numeric, label), prepared)
     scored = fitted.transform(prepared)
     return scored.select(
@@ -85,6 +89,17 @@ def train_and_score(
     )
 
 
+def items_with_segment(layers: Layers) -> DataFrame:
+    """Order items with their customer's ``segment``, which is joined to the headers, as they are fewer than lines."""
+    segments = (
+        layers.accounts.where(F.col("c_custkey").isNotNull())
+        .groupBy(F.col("c_custkey").alias("customer_key"))
+        .agg(F.min("c_mktsegment").alias("segment"))
+    )
+    orders = layers.stg_orders.join(segments, "customer_key", "left")
+    return intermediate.int_order_items(layers.stg_lineitems, orders, ["segment"])
+
+
 # -- late shipments ---------------------------------------------------------------
 
 
@@ -140,23 +155,14 @@ def run_late_shipment_model(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- returns ------------------------------------------------------------------------
 
 
-def return_risk_features(items: DataFrame, parts: DataFrame, accounts: DataFrame) -> DataFrame:
+def return_risk_features(items: DataFrame, parts: DataFrame) -> DataFrame:
     """Shipped lines with part type, customer segment and order attributes."""
     types = (
         parts.where(F.col("p_partkey").isNotNull())
         .groupBy(F.col("p_partkey").alias("part_key"))
         .agg(F.min("p_type").alias("part_type"))
     )
-    segments = (
-        accounts.where(F.col("c_custkey").isNotNull())
-        .groupBy(F.col("c_custkey").alias("customer_key"))
-        .agg(F.min("c_mktsegment").alias("segment"))
-    )
-    rows = (
-        items.where(F.col("ship_date").isNotNull())
-        .join(types, "part_key", "left")
-        .join(segments, "customer_key", "left")
-    )
+    rows = items.where(F.col("ship_date").isNotNull()).join(types, "part_key", "left")
     return split_by_key(
         rows.select(
             "order_key",
@@ -176,10 +182,10 @@ def return_risk_features(items: DataFrame, parts: DataFrame, accounts: DataFrame
     )
 
 
-def return_risk_model(items: DataFrame, parts: DataFrame, accounts: DataFrame) -> DataFrame:
+def return_risk_model(items: DataFrame, parts: DataFrame) -> DataFrame:
     """Probability that each shipped line is returned (return flag ``R``)."""
     return train_and_score(
-        return_risk_features(items, parts, accounts),
+        return_risk_features(items, parts),
         ["part_type", "mode", "segment", "priority", "ship_year"],
         ["quantity", "price", "discount", "delay"],
         "returned",
@@ -190,7 +196,7 @@ def return_risk_model(items: DataFrame, parts: DataFrame, accounts: DataFrame) -
 
 def run_return_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
     s = Sources(spark, source_dir)
-    return return_risk_model(Layers.from_sources(s).int_order_items, s.part_catalog, s.accounts)
+    return return_risk_model(items_with_segment(Layers.from_sources(s)), s.part_catalog)
 
 
 # -- churn ----------------------------------------------------------------------------

@@ -32,6 +32,22 @@ def test_classifiers_rank_held_out_rows(spark, sf001, run, label, score, least):
     assert {r.split for r in scored.select("split").distinct().collect()} == {"train", "test"}
 
 
+def test_training_rows_are_computed_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(number):
+        computed.add(1)
+        return float(number)
+
+    rows = spark.range(200).select(
+        F.col("id").alias("key"), counted("id").alias("size"), F.lit("a").alias("kind"), (F.col("id") % 3 == 0).cast("double").alias("label")
+    )
+    scored = models.train_and_score(models.split_by_key(rows, "key"), ["kind"], ["size"], "label", ["key"], "score")
+    assert scored.count() == 200 and len(scored.collect()) == 200
+    assert computed.value == 200
+
+
 def test_churn_ranks_held_out_customers(spark, sf001):
     s = Sources(spark, sf001)
     headers = curation.current_order_headers(s.order_headers).cache()
