@@ -103,16 +103,9 @@ def items_with_segment(layers: Layers) -> DataFrame:
 # -- late shipments ---------------------------------------------------------------
 
 
-def late_shipment_features(items: DataFrame, accounts: DataFrame) -> DataFrame:
+def late_shipment_features(items: DataFrame) -> DataFrame:
     """Lines with a known commit date, with attributes known when the order is placed."""
-    segments = (
-        accounts.where(F.col("c_custkey").isNotNull())
-        .groupBy(F.col("c_custkey").alias("customer_key"))
-        .agg(F.min("c_mktsegment").alias("segment"))
-    )
-    rows = items.where(F.col("days_to_ship_vs_commit").isNotNull()).join(
-        segments, "customer_key", "left"
-    )
+    rows = items.where(F.col("days_to_ship_vs_commit").isNotNull())
     return split_by_key(
         rows.select(
             "order_key",
@@ -135,10 +128,10 @@ def late_shipment_features(items: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
-def late_shipment_model(items: DataFrame, accounts: DataFrame) -> DataFrame:
+def late_shipment_model(items: DataFrame) -> DataFrame:
     """Probability that each line ships after its commit date."""
     return train_and_score(
-        late_shipment_features(items, accounts),
+        late_shipment_features(items),
         ["priority", "mode", "segment"],
         ["quantity", "price", "discount", "tax", "order_month_num", "commit_lead_days"],
         "late",
@@ -148,8 +141,7 @@ def late_shipment_model(items: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def run_late_shipment_model(spark: SparkSession, source_dir: str) -> DataFrame:
-    s = Sources(spark, source_dir)
-    return late_shipment_model(Layers.from_sources(s).int_order_items, s.accounts)
+    return late_shipment_model(items_with_segment(Layers.from_folder(spark, source_dir)))
 
 
 # -- returns ------------------------------------------------------------------------
