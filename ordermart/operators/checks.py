@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermart.operators.curation import keys_without_match
+
 
 def check_unique(df: DataFrame, column: str) -> DataFrame:
     """Each non-NULL value found in more than one row, with its row count."""
@@ -40,13 +42,10 @@ def check_relationships(
     """Child rows whose non-NULL ``column`` matches no ``parent.field``.
 
     NULL parent keys match nothing and repeated parent keys do not multiply
-    rows (an anti-join returns each child row at most once).
+    rows (a semi-join returns each child row at most once).
     """
-    keys = parent.select(F.col(field).alias("__parent_key")).where(
-        F.col("__parent_key").isNotNull()
-    )
-    candidates = child.where(F.col(column).isNotNull())
-    return candidates.join(keys, candidates[column] == keys["__parent_key"], "left_anti")
+    orphans = keys_without_match(child, column, parent, field)
+    return child.join(orphans, child[column] == orphans["__key"], "left_semi")
 
 
 def check_accepted_values(df: DataFrame, column: str, values: Sequence) -> DataFrame:

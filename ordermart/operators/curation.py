@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermart.session import ensure_checkpoint_dir
+from ordermart.session import ensure_checkpoint_dir, stored_once
 
 
 def latest_version(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -37,22 +37,36 @@ def latest_version(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     )
 
 
-def has_match(df: DataFrame, column: str, parent: DataFrame, field: str, flag: str) -> DataFrame:
+def keys_without_match(df: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
+    """The distinct non-NULL values ``__key`` of ``column`` that no ``parent.field`` equals.
+
+    Only keys are shuffled.  They are stored, so a join with them knows how few
+    they are and need not shuffle the rows of ``df`` either.
+    """
+    keys = df.select(F.col(column).alias("__key")).where(F.col("__key").isNotNull()).distinct()
+    known = parent.select(F.col(field).alias("__match_key")).where(F.col("__match_key").isNotNull()).distinct()
+    return stored_once(keys.join(known, keys["__key"] == known["__match_key"], "left_anti"))
+
+
+def has_match(
+    df: DataFrame, column: str, parent: DataFrame, field: str, flag: str, few_match: bool = False
+) -> DataFrame:
     """Add boolean ``flag``: whether ``column`` equals some non-NULL ``parent.field``.
 
-    Parent keys are de-duplicated first, so the left join keeps every row of
-    ``df`` exactly once.
+    Keys are de-duplicated first, so the left join keeps every row of ``df``
+    exactly once.  Rows are joined to the keys without a match, which are few
+    as a rule; with ``few_match``, to those of the parent.  A stream can't list
+    its keys and is joined to the parent's too.
     """
-    keys = (
-        parent.select(F.col(field).alias("__match_key"))
-        .where(F.col("__match_key").isNotNull())
-        .distinct()
-        .withColumn("__matched", F.lit(True))
-    )
-    joined = df.join(keys, df[column] == keys["__match_key"], "left")
-    return joined.select(
-        *[df[c] for c in df.columns], F.coalesce(F.col("__matched"), F.lit(False)).alias(flag)
-    )
+    by_parent = few_match or df.isStreaming
+    if by_parent:
+        keys = parent.select(F.col(field).alias("__key")).where(F.col("__key").isNotNull()).distinct()
+    else:
+        keys = keys_without_match(df, column, parent, field)
+    joined = df.join(keys.withColumn("__listed", F.lit(True)), df[column] == keys["__key"], "left")
+    listed = F.col("__listed").isNotNull()
+    matched = listed if by_parent else df[column].isNotNull() & ~listed
+    return joined.select(*[df[c] for c in df.columns], matched.alias(flag))
 
 
 def tag_first_failure(df: DataFrame, rules: Sequence[tuple[str, Column]], column: str) -> DataFrame:

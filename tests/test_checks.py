@@ -92,3 +92,16 @@ def test_mart_report_on_odd_rows(spark, odd):
     actual = quality.run_mart_quality_report(spark, odd).collect()
     assert len(actual) == 13
     assert_same_rows(actual, duck_rows(odd, quality.MART_QUALITY_REPORT_SQL), "odd")
+
+
+def test_orphans_are_found_without_shuffling_all_rows(spark):
+    parent, child = spark.range(100_000).toDF("id"), spark.range(3, 100_003).toDF("ref")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "50k")
+    try:
+        orphans = checks.check_relationships(child, "ref", parent, "id")
+        plan = orphans._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert sorted(r.ref for r in orphans.collect()) == [100_000, 100_001, 100_002]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
