@@ -63,3 +63,23 @@ def test_overdue_orders_match_reference_sql_across_restarts(spark, sf001, scratc
         alerts = overdue.stream_overdue_orders(spark, *folders)
     assert expected
     assert_same_rows(alerts.collect(), expected)
+
+
+def test_lines_with_a_header_in_time_are_not_shuffled(spark):
+    day = "timestamp_ntz'2024-01-02 00:00:00'"
+    lines = spark.range(100_000).selectExpr(
+        "id AS l_orderkey", "1 AS l_linenumber", "1 AS l_quantity", "1 AS l_extendedprice", "0 AS l_discount",
+        "date'2024-01-01' AS l_shipdate", "date'2024-01-01' AS l_receiptdate", f"{day} AS loaded_at",
+    )
+    headers = spark.range(3, 100_000).selectExpr("id AS o_orderkey", f"{day} + make_interval(0, 0, 0, int(id = 5)) AS loaded_at")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "50k")
+    try:
+        found = line_release.released_and_held(lines, headers)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert {r.l_orderkey: r.reject_reason for r in found.collect()} == {
+            0: "unknown_order", 1: "unknown_order", 2: "unknown_order", 5: None
+        }
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
