@@ -37,6 +37,21 @@ def latest_version(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     )
 
 
+def latest_of_few_versions(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The rows of ``latest_version``, for a stored ``df`` in which most keys have one row.
+
+    Keys are counted first.  Only rows of repeated keys are compared and
+    shuffled; all others are read as they are.
+    """
+    names = [f"__repeated_{i}" for i in range(len(keys))]
+    counted = df.groupBy(*[F.col(k).alias(n) for k, n in zip(keys, names)]).agg(F.count(F.lit(1)).alias("__rows"))
+    repeated = stored_once(counted.where(F.col("__rows") > 1).drop("__rows"))
+    same = [df[k].eqNullSafe(repeated[n]) for k, n in zip(keys, names)]
+    return df.join(repeated, same, "left_anti").unionByName(
+        latest_version(df.join(repeated, same, "left_semi"), keys, order)
+    )
+
+
 def keys_without_match(df: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
     """The distinct non-NULL values ``__key`` of ``column`` that no ``parent.field`` equals.
 

@@ -81,11 +81,21 @@ def current_accounts(accounts: DataFrame) -> DataFrame:
     return C.latest_version(accounts, ACCOUNT_KEYS, ACCOUNT_ORDER)
 
 
+def current_stored_lines(order_lines: DataFrame) -> DataFrame:
+    """``current_order_lines`` of a stored table, of which few lines were delivered again."""
+    return C.latest_of_few_versions(order_lines, LINE_KEYS, LINE_ORDER)
+
+
+def current_stored_headers(order_headers: DataFrame) -> DataFrame:
+    """``current_order_headers`` of a stored table, of which few headers were delivered again."""
+    return C.latest_of_few_versions(order_headers, HEADER_KEYS, HEADER_ORDER)
+
+
 def deduplicated_layers(sources: Sources, as_of=None) -> Layers:
     """Model layers over the current version of every line, header and account."""
     return Layers(
-        current_order_lines(sources.order_lines),
-        current_order_headers(sources.order_headers),
+        current_stored_lines(sources.order_lines),
+        current_stored_headers(sources.order_headers),
         current_accounts(sources.accounts),
         as_of,
     )
@@ -93,13 +103,13 @@ def deduplicated_layers(sources: Sources, as_of=None) -> Layers:
 
 def run_dedupe_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the current order lines as ``curated.order_lines_current``."""
-    current = current_order_lines(Sources(spark, source_dir).order_lines)
+    current = current_stored_lines(Sources(spark, source_dir).order_lines)
     return materialize_table(current, "order_lines_current", CURATED_DATABASE)
 
 
 def run_dedupe_order_headers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the current order headers as ``curated.order_headers_current``."""
-    current = current_order_headers(Sources(spark, source_dir).order_headers)
+    current = current_stored_headers(Sources(spark, source_dir).order_headers)
     return materialize_table(current, "order_headers_current", CURATED_DATABASE)
 
 

@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import pyarrow.parquet as pq
 import pytest
 
+from ordermart.operators import curation as operators
 from ordermart.plans import curation as C
 from ordermart.sources.reader import Sources
 from tests.conftest import assert_same_rows, duck_rows
@@ -166,3 +167,13 @@ def test_status_intervals_split_a_hot_key(spark):
     got = ops.status_intervals(df, "k", "s", "t")
     assert {tuple(r) for r in got.collect()} == _intervals_by_hand(rows)
     assert got.count() == len(_intervals_by_hand(rows))
+
+
+def test_only_repeated_keys_are_compared(spark):
+    rows = [(1, 1, "a"), (1, 2, "b"), (1, 2, None), (2, 1, "c"), (None, 1, "d"), (None, 3, "e"), (3, None, "f"), (3, None, "f")]
+    few = spark.createDataFrame(rows, "k long, version long, text string")
+    df = few.unionByName(spark.range(10, 100_000).selectExpr("id AS k", "id AS version", "'x' AS text"))
+    latest = operators.latest_of_few_versions(df, ["k"], ["version"])
+    plan = latest._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert Counter(map(tuple, latest.collect())) == Counter(map(tuple, operators.latest_version(df, ["k"], ["version"]).collect()))
