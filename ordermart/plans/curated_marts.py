@@ -18,7 +18,7 @@ from ordermart.operators.curation import has_match
 from ordermart.plans import curation, quality
 from ordermart.plans.curation import REJECT_COLUMN
 from ordermart.plans.layers import Layers, write_marts
-from ordermart.session import new_run_id
+from ordermart.session import new_run_id, stored_once
 from ordermart.sources.reader import Sources
 from ordermart.sources.tables import materialize_table, publish
 
@@ -38,13 +38,13 @@ def tidy_segments(accounts: DataFrame) -> DataFrame:
 
 def drop_large_orders(lines: DataFrame, headers: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Lines and headers of orders with at most ``MOST_LINES`` lines, and the lines of all others."""
-    large = (
+    large = stored_once(
         lines.groupBy(F.col("l_orderkey").alias("large_key"))
         .agg(F.count(F.lit(1)).alias("lines"))
         .where(F.col("lines") > MOST_LINES)
         .select("large_key")
     )
-    tagged = has_match(lines, "l_orderkey", large, "large_key", "large")
+    tagged = has_match(lines, "l_orderkey", large, "large_key", "large", few_match=True)
     return (
         tagged.where(~F.col("large")).drop("large"),
         headers.join(large, headers["o_orderkey"] == large["large_key"], "left_anti"),
@@ -66,9 +66,10 @@ def publish_curated_marts(spark: SparkSession, sources: Sources, as_of=None) ->
     lines, bad_lines = curation.write_quarantine(
         curation.tag_order_lines(sources.order_lines, headers), "order_lines", database
     )
+    # Several tables below are built from the current rows.
     lines, headers, large = drop_large_orders(
-        curation.current_order_lines(lines.drop(REJECT_COLUMN)),
-        curation.current_order_headers(headers.drop(REJECT_COLUMN)),
+        stored_once(curation.current_stored_lines(lines.drop(REJECT_COLUMN))),
+        stored_once(curation.current_stored_headers(headers.drop(REJECT_COLUMN))),
     )
     large = materialize_table(large.withColumn(REJECT_COLUMN, F.lit("too_many_lines")), "large_order_lines", database)
     counts = [
