@@ -20,8 +20,8 @@ BUILT_AT = dt.datetime(1998, 1, 1)
 def fact_as_of(sources: Sources, built_at: dt.datetime) -> DataFrame:
     """The order fact over the current versions among rows delivered at or before ``built_at``."""
     return Layers(
-        curation.current_order_lines(delivered(sources.order_lines, None, built_at)),
-        curation.current_order_headers(delivered(sources.order_headers, None, built_at)),
+        curation.current_stored_lines(delivered(sources.order_lines, None, built_at)),
+        curation.current_stored_headers(delivered(sources.order_headers, None, built_at)),
         curation.current_accounts(sources.accounts),
     ).fct_orders
 
