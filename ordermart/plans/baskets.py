@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ordermart.session import stored_once
 from ordermart.sources.reader import Sources
 
-#: Parts of an order that one task pairs with all others; larger orders are split.
+#: Parts of an order that are paired at once; larger orders are split.
 PARTS_PER_TASK = 1000
+#: Pairs that one task forms and counts.
+PAIRS_PER_TASK = 500_000
+#: Sections of each task's orders; a pair is counted within a section first.
+SECTIONS_PER_TASK = 8
 #: Related parts that each part speaks for.
 NEIGHBOURS = 50
 #: Most popular parts, which are candidates for every customer.
@@ -17,47 +24,74 @@ POPULAR_PARTS = 1000
 PRIOR_ORDERS = 10
 
 
-def parts_bought_together(order_lines: DataFrame, min_orders: int = 2) -> DataFrame:
+def ordered_parts(order_lines: DataFrame) -> DataFrame:
+    """Each order's parts, each once, computed now and stored."""
+    return stored_once(order_lines.where(F.col("l_partkey").isNotNull()).select("l_orderkey", "l_partkey").distinct())
+
+
+def parts_bought_together(order_lines: DataFrame, min_orders: int = 2, each_once: bool = False) -> DataFrame:
     """Pairs of parts that share at least ``min_orders`` orders, with their lift.
 
     The lift compares the orders that hold both parts with the number to expect
     if parts were ordered independently.  A part in fewer than ``min_orders``
     orders can't be in such a pair and is left out before pairs are formed.
-    An order with very many parts is dealt into cuts: each of its parts is in
-    one cut, and meets all parts of the order there.
+    ``each_once`` says that ``order_lines`` come from ``ordered_parts``.
+
+    The number of tasks follows the number of pairs, so a task's share stays the
+    same as orders grow in number.  The parts of a very large order are dealt into
+    groups, and a cell pairs one group with another or with itself.
     """
-    items = (
-        order_lines.where(F.col("l_partkey").isNotNull())
-        .select(F.col("l_orderkey").alias("order_key"), F.col("l_partkey").alias("part"))
-        .distinct()
-    )
-    all_orders = items.select("order_key").distinct().count()
-    parts = items.groupBy("part").agg(F.count(F.lit(1)).alias("orders")).where(F.col("orders") >= min_orders)
-    common = items.join(parts, "part")
-    cuts = common.groupBy("order_key").agg(F.ceil(F.count(F.lit(1)) / PARTS_PER_TASK).cast("int").alias("cuts"))
-    common = common.join(cuts, "order_key")
-    a = common.select(
-        "order_key",
-        F.pmod(F.xxhash64("part"), F.col("cuts")).cast("int").alias("cut"),
-        F.col("part").alias("part_a"),
-        F.col("orders").alias("orders_a"),
-    )
-    b = common.select(
-        "order_key",
-        F.explode(F.sequence(F.lit(0), F.col("cuts") - 1)).alias("cut"),
-        F.col("part").alias("part_b"),
-        F.col("orders").alias("orders_b"),
-    )
-    return (
-        a.join(b, ["order_key", "cut"])
-        .where(F.col("part_a") < F.col("part_b"))
-        .groupBy("part_a", "part_b")
+    lines = order_lines if each_once else ordered_parts(order_lines)
+    items = lines.select(F.col("l_orderkey").alias("order_key"), F.col("l_partkey").alias("part"))
+    parts = stored_once(items.groupBy("part").agg(F.count(F.lit(1)).alias("orders")))
+    rare = stored_once(parts.where(F.col("orders") < min_orders).select("part", F.lit(True).alias("rare")))
+    items = items.join(rare, "part", "left")
+    is_common = F.col("rare").isNull()
+    sizes = items.groupBy("order_key").agg(F.count_if(is_common).alias("parts"))
+    # The pairs of very large orders are underrated here, or one of them would call for endless tasks.
+    expected = F.sum(F.col("parts") * F.least("parts", F.lit(PARTS_PER_TASK)) / 2)
+    all_orders, largest, pairs = sizes.agg(F.count(F.lit(1)), F.max("parts"), expected).first()
+    tasks = math.ceil((pairs or 1) / PAIRS_PER_TASK) or 1
+
+    items = items.where(is_common).select("order_key", "part")
+    if (largest or 0) > PARTS_PER_TASK:
+        groups = F.ceil(F.col("parts") / PARTS_PER_TASK).cast("int").alias("groups")
+        large = stored_once(sizes.where(F.col("parts") > PARTS_PER_TASK).select("order_key", groups))
+        items = items.join(large, "order_key", "left").withColumn("groups", F.coalesce("groups", F.lit(1)))
+        own = F.pmod(F.xxhash64("part"), F.col("groups")).cast("int").alias("own")
+        met = F.explode(F.sequence(F.lit(0), F.col("groups") - 1)).alias("met")
+        items = items.select("order_key", "part", own, met)
+    else:
+        items = items.select("order_key", "part", F.lit(0).alias("own"), F.lit(0).alias("met"))
+    cell = ["section", "order_key", "low", "high"]
+    # A pair is first counted within a section of the orders: one that is in very many orders doesn't fill a task.
+    section = F.pmod(F.xxhash64("order_key", "low", "high"), F.lit(tasks * SECTIONS_PER_TASK)).cast("int")
+    cells = (
+        items.select("order_key", "part", "own", F.least("own", "met").alias("low"), F.greatest("own", "met").alias("high"))
+        .withColumn("section", section)
+        .repartition(tasks, "section")
+        .groupBy(*cell)
         .agg(
-            F.count(F.lit(1)).alias("orders_together"),
-            F.max("orders_a").alias("orders_a"),
-            F.max("orders_b").alias("orders_b"),
+            F.collect_list(F.when(F.col("own") == F.col("low"), F.col("part"))).alias("some"),
+            F.collect_list(F.when(F.col("own") == F.col("high"), F.col("part"))).alias("others"),
         )
+    )
+    together = (
+        cells.select("section", "low", "high", "others", F.explode("some").alias("x"))
+        .select("section", "low", "high", "x", F.explode("others").alias("y"))
+        .where((F.col("low") < F.col("high")) | (F.col("x") < F.col("y")))
+        .groupBy("section", F.least("x", "y").alias("part_a"), F.greatest("x", "y").alias("part_b"))
+        .agg(F.count(F.lit(1)).alias("orders"))
+        .select("part_a", "part_b", "orders")
+        .repartition(tasks, "part_a", "part_b")
+        .groupBy("part_a", "part_b")
+        .agg(F.sum("orders").alias("orders_together"))
         .where(F.col("orders_together") >= min_orders)
+    )
+    return (
+        together.join(parts.select(F.col("part").alias("part_a"), F.col("orders").alias("orders_a")), "part_a")
+        .join(parts.select(F.col("part").alias("part_b"), F.col("orders").alias("orders_b")), "part_b")
+        .select("part_a", "part_b", "orders_together", "orders_a", "orders_b")
         .withColumn(
             "lift",
             F.col("orders_together").cast("double") * all_orders / (F.col("orders_a").cast("double") * F.col("orders_b")),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from ordermart.plans import baskets, customer_features, inventory, known_history
@@ -31,3 +33,24 @@ def test_large_orders_are_split(spark, odd, monkeypatch):
     monkeypatch.setattr(baskets, "PARTS_PER_TASK", 2)
     rows = baskets.run_parts_bought_together(spark, odd).collect()
     assert_same_rows(rows, duck_rows(odd, baskets.PARTS_BOUGHT_TOGETHER_SQL))
+
+
+def made_up_orders(spark):
+    """Lines and headers made up for the test: 40 orders of 5 customers over 12 parts, some lines twice."""
+    lines = [(o, (o * k) % 12) for o in range(1, 41) for k in (1, 2, 5, 5)]
+    headers = [(o, o % 5) for o in range(1, 41)]
+    return (
+        spark.createDataFrame(lines, "l_orderkey bigint, l_partkey bigint"),
+        spark.createDataFrame(headers, "o_orderkey bigint, o_custkey bigint"),
+    )
+
+
+def test_tasks_follow_the_number_of_pairs(spark, monkeypatch):
+    lines, _ = made_up_orders(spark)
+    whole = baskets.parts_bought_together(lines).collect()
+    monkeypatch.setattr(baskets, "PAIRS_PER_TASK", 5)
+    split = baskets.parts_bought_together(lines)
+    plan = split._jdf.queryExecution().executedPlan().toString()
+    tasks = re.findall(r"hashpartitioning\(part_a#\d+L, part_b#\d+L, (\d+)\)", plan)
+    assert tasks and int(tasks[0]) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert_same_rows(split.collect(), whole)
