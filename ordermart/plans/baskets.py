@@ -16,6 +16,8 @@ PARTS_PER_TASK = 1000
 PAIRS_PER_TASK = 500_000
 #: Sections of each task's orders; a pair is counted within a section first.
 SECTIONS_PER_TASK = 8
+#: Parts of customers whose recommendations one task works out; customers with more are split.
+OWNED_PER_TASK = 200_000
 #: Related parts that each part speaks for.
 NEIGHBOURS = 50
 #: Most popular parts, which are candidates for every customer.
@@ -114,17 +116,18 @@ def part_recommendations(order_lines: DataFrame, order_headers: DataFrame, count
     if nearly all of those are ordered already.  Lines without a part or a known
     customer are left out.
     """
-    bought = order_lines.where(F.col("l_partkey").isNotNull()).select(
-        F.col("l_orderkey").alias("order_key"), F.col("l_partkey").alias("part_key")
-    )
+    lines = ordered_parts(order_lines)
+    bought = lines.select(F.col("l_orderkey").alias("order_key"), F.col("l_partkey").alias("part_key"))
     customers = order_headers.where(F.col("o_custkey").isNotNull()).select(
         F.col("o_orderkey").alias("order_key"), F.col("o_custkey").alias("customer_key")
     )
-    owned = bought.join(customers.distinct(), "order_key").select("customer_key", "part_key").distinct()
+    owned = stored_once(
+        bought.join(customers.distinct(), "order_key").select("customer_key", "part_key").distinct()
+    )
     all_orders = bought.select("order_key").distinct().count()
     share = F.col("orders") / F.lit(float(max(all_orders, 1)))
 
-    pairs = parts_bought_together(order_lines)
+    pairs = stored_once(parts_bought_together(lines, each_once=True))
     both_ways = pairs.select("part_a", "part_b", "orders_together", "orders_a", "orders_b").union(
         pairs.select("part_b", "part_a", "orders_together", "orders_b", "orders_a")
     )
@@ -137,12 +140,8 @@ def part_recommendations(order_lines: DataFrame, order_headers: DataFrame, count
         .withColumn("place", F.row_number().over(closest))
         .where(F.col("place") <= NEIGHBOURS)
     )
-    spoken_for = owned.join(related, F.col("part_key") == F.col("part_a")).select(
-        "customer_key", F.col("part_b").alias("part_key"), "share", "excess"
-    )
     popular = (
-        bought.distinct()
-        .groupBy("part_key")
+        bought.groupBy("part_key")
         .agg(F.count(F.lit(1)).alias("orders"))
         .orderBy(F.desc("orders"), "part_key")
         .limit(POPULAR_PARTS)
@@ -160,20 +159,42 @@ def part_recommendations(order_lines: DataFrame, order_headers: DataFrame, count
     )
     places = F.sequence(F.lit(1), (F.col("popular_parts") + count).cast("int"))
     well_known = (
-        sizes.select("customer_key", F.explode(places).alias("place"))
+        sizes.select("customer_key", "parts", F.explode(places).alias("place"))
         .join(ranked, "place")
-        .select("customer_key", "part_key", "share", F.lit(0.0).alias("excess"))
+        .select("customer_key", "parts", "part_key", "share", F.lit(0.0).alias("excess"), F.lit(False).alias("owned"))
+    )
+    sized = owned.join(sizes.select("customer_key", "parts"), "customer_key")
+    spoken_for = sized.join(related, F.col("part_key") == F.col("part_a")).select(
+        "customer_key", "parts", F.col("part_b").alias("part_key"), "share", "excess", F.lit(False).alias("owned")
+    )
+    had = sized.select(
+        "customer_key", "parts", "part_key", F.lit(0.0).alias("share"), F.lit(0.0).alias("excess"), F.lit(True).alias("owned")
     )
-    best_first = Window.partitionBy("customer_key").orderBy(F.desc("score"), "part_key")
+    # A customer's candidates meet in one task, or in several if the customer has very many parts.
+    tasks = math.ceil(owned.count() / OWNED_PER_TASK) or 1
+    section = F.pmod(F.xxhash64("part_key"), F.ceil(F.col("parts") / OWNED_PER_TASK)).cast("int")
+    order = [F.desc("score"), "part_key"]
+    best_of_section = F.row_number().over(Window.partitionBy("customer_key", "section").orderBy(*order))
+    best_first = F.row_number().over(Window.partitionBy("customer_key").orderBy(*order))
     return (
         spoken_for.unionByName(well_known)
-        .groupBy("customer_key", "part_key")
-        .agg(F.sum("excess").alias("excess"), F.max("share").alias("share"))
-        .join(owned, ["customer_key", "part_key"], "left_anti")
-        .join(sizes, "customer_key")
+        .unionByName(had)
+        .withColumn("section", section)
+        .repartition(tasks, "customer_key", "section")
+        .groupBy("customer_key", "section", "part_key")
+        .agg(
+            F.sum("excess").alias("excess"),
+            F.max("share").alias("share"),
+            F.max("parts").alias("parts"),
+            F.max("owned").alias("owned"),
+        )
+        .where(~F.col("owned"))
         # Sums of fractions differ in their last digits with the order of adding.
         .withColumn("score", F.round(F.col("excess") + F.col("parts") * F.col("share"), 9))
-        .withColumn("place", F.row_number().over(best_first))
+        .withColumn("place", best_of_section)
+        .where(F.col("place") <= count)
+        .select("customer_key", "part_key", "score")
+        .withColumn("place", best_first)
         .where(F.col("place") <= count)
         .select("customer_key", "place", "part_key", "score")
     )

@@ -54,3 +54,14 @@ def test_tasks_follow_the_number_of_pairs(spark, monkeypatch):
     tasks = re.findall(r"hashpartitioning\(part_a#\d+L, part_b#\d+L, (\d+)\)", plan)
     assert tasks and int(tasks[0]) > int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert_same_rows(split.collect(), whole)
+
+
+def test_recommendations_move_candidates_once_and_split_large_customers(spark, monkeypatch):
+    lines, headers = made_up_orders(spark)
+    whole = baskets.part_recommendations(lines, headers).collect()
+    assert whole
+    monkeypatch.setattr(baskets, "OWNED_PER_TASK", 3)
+    split = baskets.part_recommendations(lines, headers)
+    plan = split._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(customer_key#\d+L, section#\d+, \d+\), REPARTITION_BY_NUM", plan)
+    assert_same_rows(split.collect(), whole)
