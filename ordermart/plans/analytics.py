@@ -883,7 +883,7 @@ FROM dim_customers GROUP BY ALL
 
 CUSTOMER_NATION_PERCENTILE_SQL = """
 WITH d AS (SELECT customer_key, c_nationkey AS nation_key, lifetime_revenue
-      FROM dim_customers JOIN (SELECT DISTINCT c_custkey, c_nationkey FROM accounts) ON c_custkey = customer_key)
+      FROM accounts JOIN (SELECT DISTINCT customer_key, lifetime_revenue FROM dim_customers) ON c_custkey = customer_key)
 SELECT customer_key, nation_key, lifetime_revenue,
        CAST(rank() OVER (PARTITION BY nation_key ORDER BY lifetime_revenue DESC) AS INTEGER) AS revenue_rank,
        CASE WHEN count(*) OVER (PARTITION BY nation_key) = 1 THEN 0.0
