@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ordermart.plans import curation
 from ordermart.plans.layers import Layers
 from ordermart.sources.reader import Sources
+from ordermart.sources.schemas import ORDER_LINES
 from ordermart.streaming import jobs
 from tests.conftest import assert_same_rows
 
@@ -92,6 +93,29 @@ def test_quarantine_stream_matches_batch(spark, scratch, sources):
     assert_same_rows(got.collect(), expected.collect(), "quarantine")
 
 
+def test_quarantine_stream_does_not_shuffle_lines(spark, scratch):
+    landing = _landing(scratch, "quarantine-order")
+    # Later lines have smaller keys, so a sort by key would turn them round.
+    values = {"l_orderkey": 19_999 - F.col("id"), "loaded_at": F.timestamp_seconds("id"), "l_shipdate": F.lit("1995-01-01")}
+    values |= {c: F.lit(1) for c in ("l_linenumber", "l_quantity", "l_extendedprice", "l_discount")}
+    lines = spark.range(0, 20_000, 1, 1).select(
+        *[values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in ORDER_LINES.fields]
+    )
+    lines.write.parquet(os.path.join(landing, "one"))
+    headers = spark.range(3, 20_000).select(F.col("id").alias("o_orderkey"))
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    # The headers are too large to be sent to every task, the three unknown keys are not.
+    spark.conf.set(threshold, "10000")
+    try:
+        got = jobs.stream_quarantine_order_lines(spark, landing, headers).select("l_orderkey", "reject_reason").collect()
+    finally:
+        spark.conf.set(threshold, before)
+    assert sorted(r.l_orderkey for r in got if r.reject_reason == "unknown_order") == [0, 1, 2]
+    # Lines that no shuffle moved are still in the order of their file.
+    assert [r.l_orderkey for r in got if r.reject_reason is None] == list(range(19_999, 2, -1))
+
+
 def test_upsert_rewrites_only_touched_buckets(spark):
     from ordermart.sources.tables import KEY_BUCKET, upsert_by_key
 
