publish_curated_marts: write accepted and rejected rows without sorting them

Symptom: publish_curated_marts spills to disk when a task reads a large piece of the order lines.
Evidence: Spark's event log of quarantine_order_lines, which writes the same tables (2.8 million lines, 1 GB of memory, 128 MB splits): the write sorted the rows of each task by accepted or rejected, and spilled 288 MB.
Fix: A task keeps one file open for accepted and one for rejected rows, so Spark writes rows as they come and plans no sort.
Effect: at 1 GB of input CPU 1959 -> 1779 s, shuffle 3.23 -> 3.23 GB, spill 0.00 -> 0.00 GB, read 5.49 -> 5.49 GB, longest task 26 -> 19 s, peak JVM execution memory of a task 940 -> 940 MB; at 6 GB of input CPU 10568 -> 8783 s, shuffle 42.33 -> 42.30 GB, spill 23.88 -> 7.78 GB, read 28.97 -> 28.92 GB, longest task 37 -> 27 s, peak JVM execution memory of a task 1066 -> 1008 MB; with hot keys, at 1 GB of input CPU 1837 -> 1645 s, shuffle 3.00 -> 3.00 GB, spill 0.00 -> 0.00 GB, read 5.17 -> 5.17 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 940 -> 940 MB.

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from ordermart.operators import curation as C
 from ordermart.operators.profile import code_variants, column_profile
 from ordermart.plans.layers import Layers
-from ordermart.session import new_run_id
+from ordermart.session import new_run_id, open_files_at_once
 from ordermart.sources.reader import Sources
 from ordermart.sources.schemas import SOURCE_SCHEMAS
 from ordermart.sources.tables import materialize_table, publish, published_table, version_path
@@ -166,12 +166,14 @@ def write_quarantine(
 ) -> tuple[DataFrame, DataFrame]:
     """Store accepted and quarantined rows as two tables, and the rows per reason as a third.
 
-    All rows are written once, into a folder for each of both tables.
+    All rows are written once, into a folder for each of both tables.  A task
+    keeps a file open for each, so it need not hold and sort its rows first.
     """
     spark = tagged.sparkSession
     path = version_path(spark, database, f"{name}_judged", new_run_id())
     rejected = F.col(REJECT_COLUMN).isNotNull()
-    tagged.withColumn("rejected", rejected).write.partitionBy("rejected").mode("errorifexists").parquet(path)
+    with open_files_at_once(spark, 2):
+        tagged.withColumn("rejected", rejected).write.partitionBy("rejected").mode("errorifexists").parquet(path)
     folders = {f"{name}_accepted": f"{path}/rejected=false", f"{name}_quarantine": f"{path}/rejected=true"}
     # A kind without rows has no folder yet.
     written = T.StructType([*tagged.schema.fields, T.StructField("rejected", T.BooleanType())])

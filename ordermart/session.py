@@ -12,10 +12,13 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 STORAGE_ROOT_CONF = "spark.ordermart.storage.root"
+OPEN_FILES_CONF = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 def _join(root: str, *parts: str) -> str:
@@ -61,3 +64,18 @@ def stored_once(df: DataFrame) -> DataFrame:
     path = _join(ensure_checkpoint_dir(spark), f"rows-{new_run_id()}")
     df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def open_files_at_once(spark: SparkSession, files: int) -> Iterator[None]:
+    """Let a task of a partitioned write keep ``files`` files open, one per partition value.
+
+    Without this, Spark sorts the rows of each task by partition value.  It also
+    does so from the moment that the files reach its limit, so that is one more.
+    """
+    before = spark.conf.get(OPEN_FILES_CONF)
+    spark.conf.set(OPEN_FILES_CONF, str(files + 1))
+    try:
+        yield
+    finally:
+        spark.conf.set(OPEN_FILES_CONF, before)

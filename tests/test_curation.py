@@ -5,12 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 from collections import Counter, defaultdict
+from contextlib import contextmanager
 
 import pyarrow.parquet as pq
 import pytest
 
 from ordermart.operators import curation as operators
 from ordermart.plans import curation as C
+from ordermart.session import OPEN_FILES_CONF, open_files_at_once
 from ordermart.sources.reader import Sources
 from tests.conftest import assert_same_rows, duck_rows
 
@@ -59,6 +61,28 @@ def test_quarantine_tables_split_rows(spark, sf001):
     assert reasons <= {"missing_key", "missing_amount", "unknown_order", "bad_date"}
 
 
+def test_quarantine_is_written_without_sorting(spark, monkeypatch):
+    before = spark.conf.get(OPEN_FILES_CONF)
+    spark.sql("CREATE TABLE split_rows (id BIGINT, rejected BOOLEAN) USING parquet PARTITIONED BY (rejected)")
+    plans = []
+
+    @contextmanager
+    def explained(session, files):
+        with open_files_at_once(session, files):
+            # Spark falls back to sorting once this many files are open.
+            assert int(spark.conf.get(OPEN_FILES_CONF)) > 2
+            plans.append(spark.sql("EXPLAIN INSERT INTO split_rows SELECT id, id > 5 FROM range(9)").first()[0])
+            yield
+
+    monkeypatch.setattr(C, "open_files_at_once", explained)
+    tagged = spark.range(9).selectExpr("id", "IF(id > 5, 'bad_date', NULL) AS reject_reason")
+    accepted, quarantined = C.write_quarantine(tagged, "split_rows")
+    assert len(plans) == 1 and "Sort" not in plans[0]
+    assert sorted(r.id for r in accepted.collect()) == [0, 1, 2, 3, 4, 5]
+    assert sorted(r.id for r in quarantined.collect()) == [6, 7, 8]
+    assert spark.conf.get(OPEN_FILES_CONF) == before
+
+
 def _py_text(value) -> str | None:
     """Spark's default text form of a value, written out by hand for the test."""
     if value is None:
